@@ -30,10 +30,11 @@ def check_columns(actual: T.StructType, declared: T.StructType, what: str) -> No
     """Raise unless ``actual`` has exactly the declared names and types (any order)."""
     have = {f.name: f.dataType for f in actual.fields}
     want = {f.name: f.dataType for f in declared.fields}
+    # Types compare without nullability, which Parquet tables do not keep.
     missing = [n for n in want if n not in have]
     extra = [n for n in have if n not in want]
     wrong = [f"{n}: {have[n].simpleString()} instead of {want[n].simpleString()}"
-             for n in want if n in have and have[n] != want[n]]
+             for n in want if n in have and have[n].simpleString() != want[n].simpleString()]
     if missing or extra or wrong:
         raise SchemaMismatch(f"{what} does not match the declared schema; missing={missing} "
                              f"extra={extra} wrong={wrong}")

@@ -44,37 +44,39 @@ def _where(df: DataFrame) -> F.Column:
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
 
 
-def split_lines(lines: DataFrame, sep: str = ",") -> DataFrame:
-    """Data lines with their fields: ``file_name, line_no, fields``."""
-    return lines.select("file_name", "line_no", split_fields("text", sep).alias("fields"))
+def split_lines(lines: DataFrame, sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
+    """Data lines with their fields: ``file_name, line_no, fields`` plus ``carry`` columns."""
+    return lines.select("file_name", "line_no", *carry, split_fields("text", sep).alias("fields"))
 
 
 def kept_lines(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
-               key_field: int = ITEM_CODE_FIELD, sep: str = ",") -> DataFrame:
+               key_field: int = ITEM_CODE_FIELD, sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
     """Lines whose key field is one of ``codes``: ``file_name, line_no, item_code, fields``.
 
-    Fails on a line too short to have the key field.
+    Columns named in ``carry`` are passed through.  Fails on a line too
+    short to have the key field.
     """
-    split = split_lines(lines, sep)
+    split = split_lines(lines, sep, carry)
     key = F.when(field_count("fields") > key_field, field("fields", key_field)).otherwise(
         F.raise_error(F.concat(F.lit(f"landing line has no field {key_field}: "), _where(split))))
-    keyed = split.select("file_name", "line_no", key.alias("item_code"), "fields")
+    keyed = split.select("file_name", "line_no", *carry, key.alias("item_code"), "fields")
     return filter_in(keyed, "item_code", codes)
 
 
 def item_rows(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
               key_field: int = ITEM_CODE_FIELD, amount_field: int = AMOUNT_FIELD,
-              sep: str = ",") -> DataFrame:
+              sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
     """One ``item_code, total_amount`` row per kept line, without summing.
 
-    Fails on a kept line with no readable amount field.
+    Columns named in ``carry`` come first.  Fails on a kept line with no
+    readable amount field.
     """
-    kept = kept_lines(lines, codes, key_field, sep)
+    kept = kept_lines(lines, codes, key_field, sep, carry)
     amount_text = F.when(field_count("fields") > amount_field, field("fields", amount_field)).otherwise(
         F.raise_error(F.concat(F.lit(f"kept landing line has no field {amount_field}: "), _where(kept))))
     amount = require_number(amount_text, F.concat(
         F.lit(f"field {amount_field} is not a number: "), _where(kept)))
-    return kept.select("item_code", amount.alias("total_amount"))
+    return kept.select(*carry, "item_code", amount.alias("total_amount"))
 
 
 def item_totals_frame(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
