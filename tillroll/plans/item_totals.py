@@ -29,7 +29,7 @@ from tillroll.functions.text import (AMOUNT_FIELD, ITEM_CODE_FIELD, TRACKED_ITEM
 from tillroll.operators.relational import filter_in, sum_by_key
 from tillroll.operators.sinks import append_to_table, conform, export_parquet
 from tillroll.session import scratch_path, unique_table_name
-from tillroll.sources.landing import data_lines, read_landing_files
+from tillroll.sources.landing import LANDING_LINES_CTE, data_lines, read_landing_files
 from tillroll.sources.tables import RETAIL_LINES, read_table, table_path
 
 # Declared schema of the item totals table: both columns required.
@@ -39,6 +39,22 @@ ITEM_TOTALS_SCHEMA = T.StructType([
 ])
 
 
+# DuckDB statements of the same results, over the decoded lines of
+# ``sources.landing.LANDING_LINES_CTE``.
+KEPT_ROWS_CTE = LANDING_LINES_CTE + """,
+split AS (SELECT file_name, line_no, string_split(text, ',') AS f FROM data),
+kept AS (SELECT file_name, line_no, f[1] AS invoice_no, f[2] AS item_code, CAST(f[6] AS DOUBLE) AS total_amount
+         FROM split WHERE f[2] IN ('85123A', '71053', '84406B', '84029G'))"""
+
+ITEM_ROWS_SQL = "WITH " + KEPT_ROWS_CTE + "\nSELECT item_code, total_amount FROM kept"
+
+ITEM_TOTALS_SQL = ("WITH " + KEPT_ROWS_CTE +
+                   "\nSELECT item_code, sum(total_amount) AS total_amount FROM kept GROUP BY item_code")
+
+RECURRING_LOAD_SQL = ("WITH " + KEPT_ROWS_CTE + ",\ntotals AS (SELECT item_code, sum(total_amount) AS total_amount "
+                      "FROM kept GROUP BY item_code)\nSELECT * FROM totals UNION ALL SELECT * FROM totals")
+
+
 def _where(df: DataFrame) -> F.Column:
     """'file:line' of a row, for error messages."""
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))

@@ -17,9 +17,9 @@ from tillroll.functions.calendar import hours_between, utc_date, utc_midnight_af
 from tillroll.functions.csvline import parse_invoice_line, with_parsed_invoice
 from tillroll.functions.text import TRACKED_ITEM_CODES, field, field_count, split_fields
 from tillroll.operators.sinks import export_parquet
-from tillroll.plans.item_totals import kept_lines
+from tillroll.plans.item_totals import KEPT_ROWS_CTE, kept_lines
 from tillroll.session import scratch_path
-from tillroll.sources.landing import data_lines, decoded_lines
+from tillroll.sources.landing import LANDING_LINES_CTE, data_lines, decoded_lines
 from tillroll.sources.tables import LANDING_FILES, RETAIL_LINES, read_table
 
 # Columns of a parsed landing line, in output order.
@@ -30,6 +30,95 @@ PARSED_COLUMNS = ("file_name", "line_no", "invoice_no", "stock_code", "descripti
 LATE_AFTER_HOURS = 48.0
 
 
+# DuckDB statement of the strict quote-aware parse of the data lines, as
+# CTEs ending in ``checked`` (v holds the unquoted fields, reason the first
+# failing check or null).
+PARSED_LINES_CTE = LANDING_LINES_CTE + r""",
+tokens AS (
+  SELECT file_name, line_no, text,
+         regexp_full_match(',' || text, '(?:,(?:"(?:[^"]|"")*"|[^,"]*))+') AS syntax_ok,
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS toks
+  FROM data),
+fields AS (
+  SELECT *, list_transform(toks, lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:length(x) - 1], '""', '"')
+                                              ELSE x END) AS v
+  FROM tokens),
+typed AS (
+  SELECT *,
+         syntax_ok AND (len(v) = 8 OR (len(v) = 9 AND v[9] = '')) AS well_formed,
+         CASE WHEN regexp_full_match(v[4], '[+-]?[0-9]+') THEN TRY_CAST(v[4] AS INTEGER) END AS quantity,
+         CASE WHEN regexp_full_match(v[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+              THEN try_strptime(v[5], '%m/%d/%Y %H:%M') END AS invoice_ts,
+         CASE WHEN regexp_full_match(v[6], '[\t\n\x0B\f\r ]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\t\n\x0B\f\r ]*')
+              THEN TRY_CAST(trim(v[6], chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || ' ') AS DOUBLE) END
+           AS unit_price,
+         CASE WHEN v[7] <> '' AND regexp_full_match(v[7], '[0-9]+') THEN TRY_CAST(v[7] AS BIGINT) END AS customer_id,
+         v[7] = '' OR (regexp_full_match(v[7], '[0-9]+') AND TRY_CAST(v[7] AS BIGINT) IS NOT NULL) AS customer_ok
+  FROM fields),
+checked AS (
+  SELECT *,
+         CASE WHEN NOT well_formed THEN 'field_count'
+              WHEN quantity IS NULL THEN 'quantity'
+              WHEN invoice_ts IS NULL THEN 'invoice_date'
+              WHEN unit_price IS NULL OR NOT isfinite(unit_price) THEN 'unit_price'
+              WHEN NOT customer_ok THEN 'customer_id' END AS reason
+  FROM typed)"""
+
+QUARANTINE_BAD_LINES_SQL = ("WITH " + PARSED_LINES_CTE +
+                            "\nSELECT file_name, line_no, reason, text FROM checked WHERE reason IS NOT NULL")
+
+PARSE_LANDING_LINES_SQL = ("WITH " + PARSED_LINES_CTE + """
+SELECT file_name, line_no, v[1] AS invoice_no, v[2] AS stock_code, v[3] AS description, quantity,
+       timezone('UTC', invoice_ts) AS invoice_ts, unit_price, customer_id, v[8] AS country
+FROM checked WHERE reason IS NULL""")
+
+LATE_LINES_SQL = ("WITH " + PARSED_LINES_CTE + """
+SELECT c.file_name, c.line_no, CAST(c.invoice_ts AS DATE) AS invoice_date, f.business_date,
+       CAST(f.business_date - CAST(c.invoice_ts AS DATE) AS INTEGER) AS days_early
+FROM checked c JOIN landing_files f USING (file_name)
+WHERE c.well_formed AND c.invoice_ts IS NOT NULL AND CAST(c.invoice_ts AS DATE) < f.business_date""")
+
+FILE_VALIDATION_REPORT_SQL = ("WITH " + PARSED_LINES_CTE + """,
+per_file AS (
+  SELECT l.file_name, count(*) AS total_lines,
+         count(*) FILTER (WHERE l.line_no > 0 AND l.text <> '') AS data_lines,
+         count(*) FILTER (WHERE l.line_no > 0 AND l.text = '') AS blank_lines,
+         bool_or(suffix(CAST(r.line AS VARCHAR), '\\x0D')) AS crlf
+  FROM lines l JOIN retail_lines r ON r.file_name = l.file_name AND r.line_no = l.line_no
+  GROUP BY 1),
+bad AS (SELECT file_name, count(*) AS bad_lines FROM checked WHERE reason IS NOT NULL GROUP BY 1)
+SELECT f.file_name, coalesce(p.total_lines, 0) AS total_lines, coalesce(p.data_lines, 0) AS data_lines,
+       coalesce(p.blank_lines, 0) AS blank_lines, coalesce(b.bad_lines, 0) AS bad_lines,
+       coalesce(p.crlf, false) AS crlf
+FROM landing_files f LEFT JOIN per_file p USING (file_name) LEFT JOIN bad b USING (file_name)""")
+
+LANDING_TEXT_SCAN_SQL = "WITH " + LANDING_LINES_CTE + "\nSELECT file_name, line_no, text FROM data"
+
+DECODED_LINES_SQL = "WITH " + LANDING_LINES_CTE + "\nSELECT file_name, line_no, text FROM lines"
+
+SPLIT_FIELDS_SQL = ("WITH " + LANDING_LINES_CTE + "\nSELECT file_name, line_no, "
+                    "CAST(len(string_split(text, ',')) AS INTEGER) AS n_fields, string_split(text, ',') AS fields "
+                    "FROM data")
+
+PROJECT_FIELDS_SQL = ("WITH " + LANDING_LINES_CTE + "\nSELECT file_name, line_no, string_split(text, ',')[2] AS "
+                      "item_code, string_split(text, ',')[6] AS amount_text FROM data")
+
+DUPLICATE_LINES_SQL = ("WITH " + LANDING_LINES_CTE + "\nSELECT text, count(*) AS occurrences, "
+                       "count(DISTINCT file_name) AS files FROM data GROUP BY text HAVING count(*) > 1")
+
+FILTER_IN_SQL = "WITH " + KEPT_ROWS_CTE + "\nSELECT file_name, line_no, invoice_no, item_code FROM kept"
+
+REDELIVERED_FILES_SQL = """
+WITH content AS (
+  SELECT file_name, string_agg(CAST(line AS VARCHAR), chr(10) ORDER BY line_no) AS body
+  FROM retail_lines WHERE line_no > 0 GROUP BY file_name),
+ranked AS (
+  SELECT c.file_name, f.delivered_at,
+         first(c.file_name ORDER BY f.delivered_at, c.file_name) OVER (PARTITION BY c.body) AS original_file
+  FROM content c JOIN landing_files f USING (file_name))
+SELECT file_name, original_file, delivered_at FROM ranked WHERE file_name <> original_file"""
+
+
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines with their parse: ``file_name, line_no, text, p`` (``p`` a struct)."""
     return with_parsed_invoice(data_lines(lines))
@@ -130,6 +219,14 @@ def late_files(files: DataFrame, limit_hours: float = LATE_AFTER_HOURS) -> DataF
             .where(F.col("hours_late") > F.lit(limit_hours)))
 
 
+LATE_FILES_SQL = """
+SELECT file_name, feed, business_date,
+       (epoch_us(delivered_at) - epoch_us(CAST(business_date + 1 AS TIMESTAMP))) / 3600000000.0 AS hours_late
+FROM landing_files
+WHERE (epoch_us(delivered_at) - epoch_us(CAST(business_date + 1 AS TIMESTAMP))) / 3600000000.0 > 48
+"""
+
+
 def late_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Well-formed lines dated before the trading day of the file carrying them."""
     parsed = parsed_lines(lines)

@@ -69,3 +69,19 @@ def decoded_lines(lines: DataFrame, charset: str = LANDING_CHARSET) -> DataFrame
                         line_text("line", charset).alias("text"),
                         F.coalesce(F.substring("line", -1, 1) == F.lit(bytearray(b"\r")),
                                    F.lit(False)).alias("has_cr"))
+
+
+# DuckDB statement of the decoded line table, as a CTE named ``lines``
+# (file_name, line_no, text): every line of retail_lines decoded from
+# ISO-8859-1 with one final CR dropped.  DuckDB shows blob bytes outside
+# printable ASCII as \xHH escapes (a backslash too), which the expression
+# turns back into the code point of the byte.
+LANDING_LINES_CTE = r"""
+lines AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(t, chr(13)) THEN t[1:length(t) - 1] ELSE t END AS text
+  FROM (SELECT file_name, line_no,
+               array_to_string(list_transform(string_split(CAST(line AS VARCHAR), '\x'),
+                 lambda p, i: CASE WHEN i = 1 THEN p ELSE chr(('0x' || p[1:2])::INTEGER) || p[3:] END), '') AS t
+        FROM retail_lines)),
+data AS (SELECT file_name, line_no, text FROM lines WHERE line_no > 0 AND text <> '')"""
