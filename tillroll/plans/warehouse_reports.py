@@ -21,6 +21,7 @@ from tillroll.functions.calendar import (iso_weekday, month_index, utc_date, utc
 from tillroll.functions.retail import (country_key, is_cancellation, is_purchase, line_value,
                                        normalized_code)
 from tillroll.functions.text import TRACKED_ITEM_CODES
+from tillroll.plans.item_totals import KEPT_ROWS_CTE, item_totals_frame, landing_data_lines
 from tillroll.sources.tables import INVOICE_LINES, read_table
 
 # Reference instant for recency: the start of 2025, UTC.
@@ -483,6 +484,15 @@ FROM stats WHERE d - lo >= 28 AND trailing_std > 0 AND abs((value - trailing_mea
 """
 
 
+WAREHOUSE_VS_LANDING_TOTALS_SQL = "WITH " + KEPT_ROWS_CTE + """,
+landing AS (SELECT item_code, sum(total_amount) AS landing_total FROM kept GROUP BY 1),
+warehouse AS (SELECT stock_code AS item_code, coalesce(sum(unit_price), 0.0) AS warehouse_total FROM invoice_lines
+              WHERE stock_code IN ('85123A', '71053', '84406B', '84029G') GROUP BY 1)
+SELECT item_code, coalesce(landing_total, 0.0) AS landing_total, coalesce(warehouse_total, 0.0) AS warehouse_total,
+       coalesce(landing_total, 0.0) - coalesce(warehouse_total, 0.0) AS difference
+FROM landing FULL OUTER JOIN warehouse USING (item_code)"""
+
+
 def dedup_invoice_lines(lines: DataFrame) -> DataFrame:
     """One row per distinct warehouse row (all columns compared, nulls equal)."""
     return lines.dropDuplicates()
@@ -491,6 +501,19 @@ def dedup_invoice_lines(lines: DataFrame) -> DataFrame:
 DEDUP_INVOICE_LINES_SQL = "SELECT DISTINCT * FROM invoice_lines"
 
 
+def landing_vs_warehouse(landing_totals: DataFrame, lines: DataFrame, codes=TRACKED_ITEM_CODES) -> DataFrame:
+    """Tracked totals from the landing files against the warehouse, per code on either side."""
+    warehouse = (lines.where(F.col("stock_code").isin(list(codes)))
+                 .groupBy(F.col("stock_code").alias("item_code"))
+                 .agg(F.coalesce(F.sum("unit_price"), F.lit(0.0)).alias("warehouse_total")))
+    landing = landing_totals.select("item_code", F.col("total_amount").alias("landing_total"))
+    both = landing.join(warehouse, "item_code", "full")
+    lt = F.coalesce(F.col("landing_total"), F.lit(0.0))
+    wt = F.coalesce(F.col("warehouse_total"), F.lit(0.0))
+    return both.select("item_code", lt.alias("landing_total"), wt.alias("warehouse_total"),
+                       (lt - wt).alias("difference"))
+
+
 # Jobs over a folder of named tables.
 
 def _wh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -597,6 +620,11 @@ def daily_sales_anomalies_job(spark, tables_dir):
     return daily_sales_anomalies(_wh(spark, tables_dir))
 
 
+def warehouse_vs_landing_totals_job(spark, tables_dir):
+    """Tracked item totals of the landing files reconciled with the warehouse."""
+    return landing_vs_warehouse(item_totals_frame(landing_data_lines(spark, tables_dir)), _wh(spark, tables_dir))
+
+
 def dedup_invoice_lines_job(spark, tables_dir):
     """The warehouse table without repeated rows."""
     return dedup_invoice_lines(_wh(spark, tables_dir))
