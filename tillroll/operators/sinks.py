@@ -133,14 +133,19 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_ROUND_TRIP_OPTIONS).csv(path)
 
 
+# When reading, an unquoted empty field (a null) is reported as this marker,
+# which no real value equals, and mapped back to null; a quoted empty field
+# ("") then stays an empty string instead of colliding with the null text.
+_NULL_MARKER = "\u0000null\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
                     multi_line: bool = False) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with the table's schema."""
     opts = dict(CSV_ROUND_TRIP_OPTIONS)
-    opts.pop("emptyValue")
-    return (spark.read.schema(schema).options(**opts)
-            .option("mode", "FAILFAST").option("multiLine", str(multi_line).lower())
-            .option("emptyValue", "").csv(path))
+    opts.update({"nullValue": _NULL_MARKER, "emptyValue": "", "mode": "FAILFAST",
+                 "multiLine": str(multi_line).lower()})
+    return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def export_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
