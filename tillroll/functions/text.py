@@ -36,7 +36,8 @@ def decode_charset(c: Column | str, charset: str = LANDING_CHARSET) -> Column:
 
 def drop_final_cr(text: Column | str) -> Column:
     """Remove one carriage return at the very end, as left by CRLF files."""
-    return F.regexp_replace(col_of(text), "\r\\z", "")
+    t = col_of(text)
+    return F.when(t.endswith(F.lit("\r")), F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)
 
 
 def line_text(line: Column | str, charset: str = LANDING_CHARSET) -> Column:
@@ -49,6 +50,20 @@ def split_fields(text: Column | str, sep: str = ",") -> Column:
     return F.split(col_of(text), re.escape(sep), -1)
 
 
+def has_field(text: Column | str, index: int, sep: str = ",") -> Column:
+    """Whether a line split at every ``sep`` has a field ``index`` (counted from 0)."""
+    t = col_of(text)
+    if index == 0:
+        return t.isNotNull()
+    return F.length(F.substring_index(t, sep, index)) < F.length(t)
+
+
+def nth_field(text: Column | str, index: int, sep: str = ",") -> Column:
+    """Field ``index`` of a line without splitting the whole line; meaningful when :func:`has_field`."""
+    t = col_of(text)
+    return F.substring_index(F.substring_index(t, sep, index + 1), sep, -1) if index else F.substring_index(t, sep, 1)
+
+
 def field(fields: Column | str, index: int) -> Column:
     """Field ``index`` (from 0) of a split line, null when the line is shorter."""
     return F.get(col_of(fields), index)

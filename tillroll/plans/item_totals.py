@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 
 from tillroll.functions.numbers import require_number
 from tillroll.functions.text import (AMOUNT_FIELD, ITEM_CODE_FIELD, TRACKED_ITEM_CODES, field,
-                                     field_count, split_fields)
+                                     field_count, has_field, nth_field, split_fields)
 from tillroll.operators.relational import filter_in, sum_by_key
 from tillroll.operators.sinks import append_to_table, conform, export_parquet
 from tillroll.session import scratch_path, unique_table_name
-from tillroll.sources.landing import LANDING_LINES_CTE, data_lines, read_landing_files
+from tillroll.sources.landing import LANDING_LINES_CTE, data_line_bytes, data_lines, read_landing_files
 from tillroll.sources.tables import RETAIL_LINES, read_table, table_path
 
 # Declared schema of the item totals table: both columns required.
@@ -67,15 +67,15 @@ def split_lines(lines: DataFrame, sep: str = ",", carry: Sequence[str] = ()) ->
 
 def kept_lines(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
                key_field: int = ITEM_CODE_FIELD, sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
-    """Lines whose key field is one of ``codes``: ``file_name, line_no, item_code, fields``.
+    """Lines whose key field is one of ``codes``: ``file_name, line_no, item_code, text``.
 
-    Columns named in ``carry`` are passed through.  Fails on a line too
-    short to have the key field.
+    The key is cut out of the text without splitting the whole line, so
+    discarded lines cost one scan up to their key.  Columns named in
+    ``carry`` are passed through.  Fails on a line too short to have the key.
     """
-    split = split_lines(lines, sep, carry)
-    key = F.when(field_count("fields") > key_field, field("fields", key_field)).otherwise(
-        F.raise_error(F.concat(F.lit(f"landing line has no field {key_field}: "), _where(split))))
-    keyed = split.select("file_name", "line_no", *carry, key.alias("item_code"), "fields")
+    key = F.when(has_field("text", key_field, sep), nth_field("text", key_field, sep)).otherwise(
+        F.raise_error(F.concat(F.lit(f"landing line has no field {key_field}: "), _where(lines))))
+    keyed = lines.select("file_name", "line_no", *carry, key.alias("item_code"), "text")
     return filter_in(keyed, "item_code", codes)
 
 
@@ -84,11 +84,12 @@ def item_rows(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
               sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
     """One ``item_code, total_amount`` row per kept line, without summing.
 
-    Columns named in ``carry`` come first.  Fails on a kept line with no
-    readable amount field.
+    Only kept lines are split.  Columns named in ``carry`` come first.
+    Fails on a kept line with no readable amount field.
     """
     kept = kept_lines(lines, codes, key_field, sep, carry)
-    amount_text = F.when(field_count("fields") > amount_field, field("fields", amount_field)).otherwise(
+    fields = split_fields("text", sep)
+    amount_text = F.when(field_count(fields) > amount_field, field(fields, amount_field)).otherwise(
         F.raise_error(F.concat(F.lit(f"kept landing line has no field {amount_field}: "), _where(kept))))
     amount = require_number(amount_text, F.concat(
         F.lit(f"field {amount_field} is not a number: "), _where(kept)))
@@ -138,7 +139,7 @@ def read_input_lines(spark: SparkSession, input_path: str, input_format: str = "
     raw = spark.read.parquet(input_path)
     if not raw.inputFiles():
         raise FileNotFoundError(f"no landing file matches {input_path}")
-    return data_lines(raw)
+    return data_line_bytes(raw)
 
 
 def file_to_file(spark: SparkSession, input_path: str, output_path: str,
@@ -158,7 +159,8 @@ def file_to_file(spark: SparkSession, input_path: str, output_path: str,
 # Jobs over a folder of named tables.
 
 def landing_data_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return data_lines(read_table(spark, tables_dir, RETAIL_LINES))
+    """Data lines of the landing line table, undecoded: the totals only read ASCII fields."""
+    return data_line_bytes(read_table(spark, tables_dir, RETAIL_LINES))
 
 
 def daily_item_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:

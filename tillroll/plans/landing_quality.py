@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.calendar import hours_between, utc_date, utc_midnight_after
-from tillroll.functions.csvline import parse_invoice_line, with_parsed_invoice
-from tillroll.functions.text import TRACKED_ITEM_CODES, field, field_count, split_fields
+from tillroll.functions.csvline import with_parsed_invoice
+from tillroll.functions.text import TRACKED_ITEM_CODES, field, field_count, nth_field, split_fields
 from tillroll.operators.sinks import export_parquet
 from tillroll.plans.item_totals import KEPT_ROWS_CTE, kept_lines
 from tillroll.session import scratch_path
@@ -154,9 +154,9 @@ def load_parsed_lines(lines: DataFrame, path: str) -> tuple[str, str]:
 
 def file_validation(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Per delivered file: total, data, blank and bad line counts and whether it uses CRLF."""
-    decoded = decoded_lines(lines)
+    decoded = with_parsed_invoice(decoded_lines(lines))
     is_data = (F.col("line_no") > 0) & (F.col("text") != "")
-    is_bad = is_data & parse_invoice_line("text").getField("reason").isNotNull()
+    is_bad = is_data & F.col("p.reason").isNotNull()
     stats = decoded.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("total_lines"),
         F.count_if(is_data).alias("data_lines"),
@@ -284,7 +284,7 @@ def project_fields_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose field 1 is a tracked code, with invoice number and code."""
     kept = kept_lines(data_lines(_lines(spark, tables_dir)), TRACKED_ITEM_CODES)
-    return kept.select("file_name", "line_no", field("fields", 0).alias("invoice_no"), "item_code")
+    return kept.select("file_name", "line_no", nth_field("text", 0).alias("invoice_no"), "item_code")
 
 
 def parse_landing_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import LANDING_CHARSET, line_text
+from tillroll.functions.text import LANDING_CHARSET
 
 # Separator handed to the CSV reader; U+0100 is outside ISO-8859-1, so no line contains it.
 _NO_SEPARATOR = "Ā"
@@ -55,20 +55,43 @@ def read_landing_files(spark: SparkSession, path: str | list[str],
                      F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
+_CR = bytearray(b"\r")
+
+
+def line_bytes(line: str = "line") -> F.Column:
+    """Bytes of a raw line with one final CR removed."""
+    b = F.col(line)
+    return F.when(F.substring(b, -1, 1) == F.lit(_CR), F.substring(b, F.lit(1), F.length(b) - 1)).otherwise(b)
+
+
+def is_data_line(line_no: str = "line_no", line: str = "line") -> F.Column:
+    """After the header, and not empty once one final CR is removed (checked on the bytes)."""
+    b = F.col(line)
+    return (F.col(line_no) > 0) & ((F.length(b) > 1) | ((F.length(b) == 1) & (b != F.lit(_CR))))
+
+
 def data_lines(lines: DataFrame, charset: str = LANDING_CHARSET) -> DataFrame:
     """Data lines of a line table: line_no 0 skipped, decoded, CR dropped, non-empty."""
-    return (lines
-            .where(F.col("line_no") > 0)
-            .select("file_name", "line_no", line_text("line", charset).alias("text"))
-            .where(F.col("text") != ""))
+    return lines.where(is_data_line()).select("file_name", "line_no", F.decode(line_bytes(), charset).alias("text"))
+
+
+def data_line_bytes(lines: DataFrame) -> DataFrame:
+    """Data lines as undecoded byte strings: ``file_name, line_no, text``.
+
+    For work that only looks at ASCII separators and ASCII values (item
+    codes, amounts) this gives the same results as :func:`data_lines`
+    without decoding every line: in ISO-8859-1 a comma is the single byte
+    0x2C, and comparisons and ``substring_index`` work on the bytes.  Text
+    that leaves the job should come from :func:`data_lines`.
+    """
+    return lines.where(is_data_line()).select("file_name", "line_no", line_bytes().cast("string").alias("text"))
 
 
 def decoded_lines(lines: DataFrame, charset: str = LANDING_CHARSET) -> DataFrame:
     """Every line of a line table with its text and whether it ended in CR."""
     return lines.select("file_name", "line_no",
-                        line_text("line", charset).alias("text"),
-                        F.coalesce(F.substring("line", -1, 1) == F.lit(bytearray(b"\r")),
-                                   F.lit(False)).alias("has_cr"))
+                        F.decode(line_bytes(), charset).alias("text"),
+                        F.coalesce(F.substring("line", -1, 1) == F.lit(_CR), F.lit(False)).alias("has_cr"))
 
 
 # DuckDB statement of the decoded line table, as a CTE named ``lines``
