@@ -42,7 +42,8 @@ def test_csv_round_trip_is_exact(spark, tmp_folder):
     # Made-up rows with the characters CSV writers tend to damage.
     rows = [("  lead", 'say "hi", ok', None, 1.0e7, "2024-01-01 00:00:00.123456"),
             ("", "trail  ", "é£½", -0.0, "2024-06-30 23:59:59.999999"),
-            (None, "a\\b", ",", float("nan"), "2024-02-29 12:00:00")]
+            (None, "a\\b", ",", float("nan"), "2024-02-29 12:00:00"),
+            ("two\nlines", "cr\r\nlf", "tab\there", 1.5, "2024-03-01 00:00:00")]
     df = spark.createDataFrame(rows, "a string, b string, c string, d double, t string").withColumn(
         "t", F.to_timestamp("t"))
     path = os.path.join(tmp_folder, "csv")

@@ -140,8 +140,12 @@ _NULL_MARKER = "\u0000null\u0000"
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
-                    multi_line: bool = False) -> DataFrame:
-    """Read a folder written by :func:`export_csv` back with the table's schema."""
+                    multi_line: bool = True) -> DataFrame:
+    """Read a folder written by :func:`export_csv` back with the table's schema.
+
+    Quoted values may hold line breaks, so records may span lines; each part
+    file is then read by one task, and there is one part file per writing task.
+    """
     opts = dict(CSV_ROUND_TRIP_OPTIONS)
     opts.update({"nullValue": _NULL_MARKER, "emptyValue": "", "mode": "FAILFAST",
                  "multiLine": str(multi_line).lower()})
