@@ -70,6 +70,30 @@ def is_data_line(line_no: str = "line_no", line: str = "line") -> F.Column:
     return (F.col(line_no) > 0) & ((F.length(b) > 1) | ((F.length(b) == 1) & (b != F.lit(_CR))))
 
 
+def read_landing_file_stream(spark: SparkSession, folder: str, charset: str = LANDING_CHARSET,
+                             files_per_batch: int = 1) -> DataFrame:
+    """Data lines of text files arriving in ``folder``, as a streaming DataFrame.
+
+    Same reading rules as :func:`read_landing_files`; new files are picked up
+    once, oldest first, at most ``files_per_batch`` per micro-batch.
+    """
+    df = (spark.readStream.format("csv")
+          .schema("text STRING")
+          .option("header", "true")
+          .option("enforceSchema", "true")
+          .option("encoding", charset)
+          .option("sep", _NO_SEPARATOR)
+          .option("quote", "")
+          .option("escape", "")
+          .option("ignoreLeadingWhiteSpace", "false")
+          .option("ignoreTrailingWhiteSpace", "false")
+          .option("maxFilesPerTrigger", files_per_batch)
+          .load(folder))
+    return df.select(F.col("_metadata.file_path").alias("file_name"),
+                     F.lit(None).cast("bigint").alias("line_no"),
+                     F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
 def data_lines(lines: DataFrame, charset: str = LANDING_CHARSET) -> DataFrame:
     """Data lines of a line table: line_no 0 skipped, decoded, CR dropped, non-empty."""
     return lines.where(is_data_line()).select("file_name", "line_no", F.decode(line_bytes(), charset).alias("text"))
