@@ -58,6 +58,7 @@ def test_crlf_and_blank_lines(spark):
     assert totals_of(it.item_totals_frame(data_lines(line_table(spark, files)))) == {"71053": 4.0}
 
 
+# Made-up single lines after a header, each showing one reading rule.
 @pytest.mark.parametrize("line,expected", [
     ('1,71053,"A, B, C",6,1/5/2024 9:00,2.50,5,UK', 6.0),      # quotes mean nothing: field 5 is the quantity
     ('1,"71053",A,6,d,2.50,5,UK', None),                      # the quoted code is another code

@@ -24,11 +24,11 @@ from tillroll.functions.text import TRACKED_ITEM_CODES
 from tillroll.plans.item_totals import KEPT_ROWS_CTE, item_totals_frame, landing_data_lines
 from tillroll.sources.tables import INVOICE_LINES, read_table
 
-# Reference instant for recency: the start of 2025, UTC.
+# Instant recency is measured from: the start of 2025, UTC.
 RFM_AS_OF = "2025-01-01 00:00:00"
 # Outlier rule: more than this many median absolute deviations from the median price.
 OUTLIER_MADS = 5.0
-# Codes with fewer priced rows than this are not judged for outliers.
+# Codes with fewer priced rows than this are not checked for outliers.
 OUTLIER_MIN_ROWS = 5
 # Rows loaded this many days or more after the invoice count as late.
 LATE_LOAD_DAYS = 3
