@@ -29,7 +29,8 @@ from tillroll.functions.text import (AMOUNT_FIELD, ITEM_CODE_FIELD, TRACKED_ITEM
 from tillroll.operators.relational import filter_in, sum_by_key
 from tillroll.operators.sinks import append_to_table, conform, export_parquet
 from tillroll.session import scratch_path, unique_table_name
-from tillroll.sources.landing import LANDING_LINES_CTE, data_line_bytes, data_lines, read_landing_files
+from tillroll.sources.landing import (LANDING_LINES_CTE, data_line_bytes, read_landing_files,
+                                     require_files)
 from tillroll.sources.tables import RETAIL_LINES, read_table, table_path
 
 # Declared schema of the item totals table: both columns required.
@@ -136,10 +137,8 @@ def read_input_lines(spark: SparkSession, input_path: str, input_format: str = "
         return read_landing_files(spark, input_path)
     if input_format != "lines":
         raise ValueError(f"unknown input format {input_format!r}")
-    raw = spark.read.parquet(input_path)
-    if not raw.inputFiles():
-        raise FileNotFoundError(f"no landing file matches {input_path}")
-    return data_line_bytes(raw)
+    require_files(spark, input_path)
+    return data_line_bytes(spark.read.parquet(input_path))
 
 
 def file_to_file(spark: SparkSession, input_path: str, output_path: str,

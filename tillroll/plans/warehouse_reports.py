@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.calendar import (iso_weekday, month_index, utc_date, utc_hour,
-                                         utc_timestamp, whole_days_between, year_month)
+                                         utc_timestamp, whole_days_between)
 from tillroll.functions.retail import (country_key, is_cancellation, is_purchase, line_value,
                                        normalized_code)
 from tillroll.functions.text import TRACKED_ITEM_CODES

@@ -27,6 +27,25 @@ from tillroll.functions.text import LANDING_CHARSET
 _NO_SEPARATOR = "Ā"
 
 
+def require_files(spark: SparkSession, paths: str | list[str]) -> None:
+    """Raise ``FileNotFoundError`` unless the location holds at least one file.
+
+    Only file paths are listed (no content is read) and the check stops at
+    the first file, so it stays cheap on a landing area with millions of
+    files.  Empty and header-only files count as files.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    try:
+        found = not spark.read.format("binaryFile").load(paths).select("path").isEmpty()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            found = False
+        else:
+            raise
+    if not found:
+        raise FileNotFoundError(f"no landing file matches {paths}")
+
+
 def read_landing_files(spark: SparkSession, path: str | list[str],
                        charset: str = LANDING_CHARSET) -> DataFrame:
     """Data lines of delivered text files (globs and compressed files allowed).
@@ -48,8 +67,7 @@ def read_landing_files(spark: SparkSession, path: str | list[str],
           .option("ignoreTrailingWhiteSpace", "false")
           .option("mode", "PERMISSIVE")
           .load(paths))
-    if not df.inputFiles():
-        raise FileNotFoundError(f"no landing file matches {paths}")
+    require_files(spark, paths)
     return df.select(F.col("_metadata.file_path").alias("file_name"),
                      F.lit(None).cast("bigint").alias("line_no"),
                      F.coalesce(F.col("text"), F.lit("")).alias("text"))
