@@ -59,3 +59,23 @@ def test_sql_with_bound_parameters(spark, small_dir):
     got = ins.run_sql(spark, "SELECT k FROM t WHERE v > :lim", {"t": df}, {"lim": 1}).collect()
     assert [r.k for r in got] == ["y"]
     assert ins.sql_query_job(spark, small_dir).count() > 0
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plans_read_only_what_they_need(spark, small_dir):
+    count_plan = _plan(ins.row_count_job(spark, small_dir))
+    assert "ReadSchema: struct<>" in count_plan
+    preview_plan = _plan(ins.daily_preview_job(spark, small_dir))
+    assert "CollectLimit 10" in preview_plan and "Exchange" not in preview_plan
+    extract_plan = _plan(ins.table_extract_job(spark, small_dir))
+    assert "CollectLimit 100" in extract_plan and "Subquery" in extract_plan
+
+
+def test_flagship_scan_is_pruned_and_filtered(spark, small_dir):
+    from tillroll.plans import item_totals as it
+    plan = _plan(it.item_totals_job(spark, small_dir))
+    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,0)]" in plan
+    assert "ReadSchema: struct<file_name:string,line_no:bigint,line:binary>" in plan
