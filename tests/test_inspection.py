@@ -79,3 +79,11 @@ def test_flagship_scan_is_pruned_and_filtered(spark, small_dir):
     plan = _plan(it.item_totals_job(spark, small_dir))
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,0)]" in plan
     assert "ReadSchema: struct<file_name:string,line_no:bigint,line:binary>" in plan
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_folder):
+    from tillroll.__main__ import jobs, main
+    assert {"customer_rfm", "daily_item_load", "row_count"} <= set(jobs())
+    out = os.path.join(tmp_folder, "rfm")
+    assert main(["customer_rfm", small_dir, "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
