@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import col_of
+from tillroll.session import checkpoint_root
 
 
 def filter_in(df: DataFrame, key: Column | str, values: Iterable[str]) -> DataFrame:
@@ -57,6 +58,16 @@ def limit_preview(df: DataFrame, n: int) -> DataFrame:
     return df.limit(n)
 
 
+def freeze(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the session's shared checkpoint folder and cut its lineage.
+
+    Used for intermediate results that several later steps read, and for
+    sets a job must see as they were before it changes the tables behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def with_total_count(df: DataFrame, name: str = "row_count") -> DataFrame:
     """Add the row count of the whole of ``df`` to every row, as a scalar subquery."""
     return df.select("*", row_count(df, name).scalar().alias(name))
