@@ -21,6 +21,7 @@ from tillroll.functions.calendar import (iso_weekday, month_index, utc_date, utc
 from tillroll.functions.retail import (country_key, is_cancellation, is_purchase, line_value,
                                        normalized_code)
 from tillroll.functions.text import TRACKED_ITEM_CODES
+from tillroll.operators.relational import sum_by_key
 from tillroll.plans.item_totals import KEPT_ROWS_CTE, item_totals_frame, landing_data_lines
 from tillroll.sources.tables import INVOICE_LINES, read_table
 
@@ -387,8 +388,7 @@ FROM dev JOIN mad USING (stock_code) WHERE mad > 0 AND dev > 5 * mad
 
 def code_totals_all(lines: DataFrame) -> DataFrame:
     """Lines and summed unit price per stock code, for every code."""
-    return lines.groupBy("stock_code").agg(F.count(F.lit(1)).alias("lines"),
-                                           F.sum("unit_price").alias("total_amount"))
+    return sum_by_key(lines, "stock_code", "unit_price", out="total_amount", count_as="lines")
 
 
 CODE_TOTALS_ALL_SQL = """
@@ -520,111 +520,111 @@ def _wh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, INVOICE_LINES)
 
 
-def invoice_summary_job(spark, tables_dir):
+def invoice_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One summary row per invoice."""
     return invoice_summary(_wh(spark, tables_dir))
 
 
-def country_daily_sales_job(spark, tables_dir):
+def country_daily_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily sales per normalised country."""
     return country_daily_sales(_wh(spark, tables_dir))
 
 
-def top_items_by_country_job(spark, tables_dir):
+def top_items_by_country_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best-selling codes by net units per country."""
     return top_items_by_country(_wh(spark, tables_dir))
 
 
-def customer_rfm_job(spark, tables_dir):
+def customer_rfm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recency, frequency and monetary value per known customer at the start of 2025."""
     return customer_rfm(_wh(spark, tables_dir))
 
 
-def monthly_cohort_retention_job(spark, tables_dir):
+def monthly_cohort_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retention by first-purchase month."""
     return monthly_cohort_retention(_wh(spark, tables_dir))
 
 
-def cancellation_rate_by_item_job(spark, tables_dir):
+def cancellation_rate_by_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of units cancelled per code."""
     return cancellation_rate_by_item(_wh(spark, tables_dir))
 
 
-def net_quantity_by_customer_item_job(spark, tables_dir):
+def net_quantity_by_customer_item_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net units per known customer and item."""
     return net_quantity_by_customer_item(_wh(spark, tables_dir))
 
 
-def price_history_job(spark, tables_dir):
+def price_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usual-price intervals per code."""
     return price_history(_wh(spark, tables_dir))
 
 
-def item_description_mode_job(spark, tables_dir):
+def item_description_mode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Canonical description per code."""
     return item_description_mode(_wh(spark, tables_dir))
 
 
-def customer_country_conflicts_job(spark, tables_dir):
+def customer_country_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers under several countries."""
     return customer_country_conflicts(_wh(spark, tables_dir))
 
 
-def hourly_weekday_sales_job(spark, tables_dir):
+def hourly_weekday_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by weekday and hour."""
     return hourly_weekday_sales(_wh(spark, tables_dir))
 
 
-def running_item_totals_job(spark, tables_dir):
+def running_item_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-to-date unit-price totals of the tracked codes."""
     return running_item_totals(_wh(spark, tables_dir))
 
 
-def month_over_month_growth_job(spark, tables_dir):
+def month_over_month_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly value per code with month-over-month change."""
     return month_over_month_growth(_wh(spark, tables_dir))
 
 
-def basket_size_distribution_job(spark, tables_dir):
+def basket_size_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distribution of distinct items per purchase invoice."""
     return basket_size_distribution(_wh(spark, tables_dir))
 
 
-def price_outliers_job(spark, tables_dir):
+def price_outliers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines priced far from their code's median."""
     return price_outliers(_wh(spark, tables_dir))
 
 
-def code_totals_all_job(spark, tables_dir):
+def code_totals_all_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed unit price per stock code."""
     return code_totals_all(_wh(spark, tables_dir))
 
 
-def daily_item_totals_job(spark, tables_dir):
+def daily_item_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily totals of the tracked codes in the warehouse."""
     return daily_item_totals(_wh(spark, tables_dir))
 
 
-def stock_code_variants_job(spark, tables_dir):
+def stock_code_variants_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes keyed in several spellings."""
     return stock_code_variants(_wh(spark, tables_dir))
 
 
-def late_loaded_rows_job(spark, tables_dir):
+def late_loaded_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load delays per source file."""
     return late_loaded_rows(_wh(spark, tables_dir))
 
 
-def daily_sales_anomalies_job(spark, tables_dir):
+def daily_sales_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days with unusual sales value."""
     return daily_sales_anomalies(_wh(spark, tables_dir))
 
 
-def warehouse_vs_landing_totals_job(spark, tables_dir):
+def warehouse_vs_landing_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tracked item totals of the landing files reconciled with the warehouse."""
     return landing_vs_warehouse(item_totals_frame(landing_data_lines(spark, tables_dir)), _wh(spark, tables_dir))
 
 
-def dedup_invoice_lines_job(spark, tables_dir):
+def dedup_invoice_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse table without repeated rows."""
     return dedup_invoice_lines(_wh(spark, tables_dir))
