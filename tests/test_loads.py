@@ -79,10 +79,12 @@ def test_merge_twice_equals_once(spark, odd_dir, tmp_folder):
     cols = [c for c in loads.WAREHOUSE_SCHEMA.fieldNames() if c != "loaded_at"]
     results = []
     for runs in (1, 2):
-        wh = _copy(spark, odd_dir, "invoice_lines", loads.WAREHOUSE_SCHEMA, f"wh_merge_{runs}", tmp_folder)
+        wh = f"wh_merge_{runs}"
+        append_to_table(loads.with_file_bucket(read_table(spark, odd_dir, "invoice_lines"), 16), wh,
+                        loads.MERGEABLE_WAREHOUSE_SCHEMA, os.path.join(tmp_folder, wh), ["file_bucket"])
         for i in range(runs):
             loads.merge_landing(spark, lines, wh, os.path.join(tmp_folder, f"b{runs}{i}"),
-                                os.path.join(tmp_folder, f"v{runs}"))
+                                os.path.join(tmp_folder, f"v{runs}"), buckets=16)
         results.append(spark.table(wh).select(*cols))
     assert results[0].exceptAll(results[1]).count() == 0 and results[1].exceptAll(results[0]).count() == 0
     batch_files = {r.file_name for r in lines.select("file_name").distinct().collect()}

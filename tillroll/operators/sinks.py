@@ -87,7 +87,8 @@ def append_to_table(df: DataFrame, table: str, schema: T.StructType,
     """
     batch = conform(df, schema)
     create_table_if_needed(df.sparkSession, table, schema, location, partition_by)
-    batch.write.mode("append").saveAsTable(table)
+    # The table keeps partition columns last; insert by the table's own column order.
+    batch.select(*df.sparkSession.table(table).columns).write.insertInto(table)
 
 
 def overwrite_partitions(df: DataFrame, table: str, schema: T.StructType, partition_by: list[str],
