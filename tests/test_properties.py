@@ -56,3 +56,28 @@ def test_totals_match_plain_reading(spark, files_lines, partitions):
     assert set(got) == set(want)
     for k, v in want.items():
         assert (math.isnan(v) and math.isnan(got[k])) or math.isclose(got[k], v, rel_tol=1e-9, abs_tol=1e-9)
+
+
+# Made-up text fields: letters, spaces, commas, quotes and Latin-1 letters.
+_text = st.text(alphabet=st.sampled_from(list("ab Z,\"'é£0")), min_size=0, max_size=8)
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(_text, _text, _text, st.integers(-999, 999), _text), min_size=1, max_size=6))
+def test_quote_aware_parse_inverts_a_csv_writer(spark, records):
+    import csv
+    import io
+
+    from tillroll.functions.csvline import with_parsed_invoice
+
+    texts = []
+    for inv, code, desc, qty, country in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([inv, code, desc, qty, "1/2/2024 10:00", "1.5", "", country])
+        texts.append((buf.getvalue(),))
+    parsed = with_parsed_invoice(spark.createDataFrame(texts, "text string")).select("text", "p.*").collect()
+    by_text = {r.text: r for r in parsed}
+    for (text,), (inv, code, desc, qty, country) in zip(texts, records):
+        p = by_text[text]
+        assert p.reason is None, (text, p.reason)
+        assert (p.invoice_no, p.stock_code, p.description, p.quantity, p.country) == (inv, code, desc, qty, country)
