@@ -8,12 +8,12 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_rows
 from tests.lines import HEADER, line_table
 from tillroll.operators.sinks import SchemaMismatch
 from tillroll.plans import item_totals as it
+from tillroll.functions.text import encode_charset
 from tillroll.sources.landing import data_lines, read_landing_files
 
 # A made-up delivery in the shape of the real files, with the expected totals
@@ -130,7 +130,7 @@ def test_all_256_bytes_survive(spark, tmp_folder):
     # A made-up line holding every byte except the line ends and the separator.
     body = bytes(b for b in range(256) if b not in (10, 13, 44))
     lines = line_table(spark, {"f.csv": [HEADER, b"1,71053," + body + b",6,d,1,5,UK"]})
-    text = data_lines(lines).select(F.encode("text", "ISO-8859-1").alias("b")).collect()[0].b
+    text = data_lines(lines).select(encode_charset("text").alias("b")).collect()[0].b
     assert bytes(text) == b"1,71053," + body + b",6,d,1,5,UK"
 
 

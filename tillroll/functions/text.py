@@ -34,17 +34,6 @@ def decode_charset(c: Column | str, charset: str = LANDING_CHARSET) -> Column:
     return F.decode(col_of(c), charset)
 
 
-def drop_final_cr(text: Column | str) -> Column:
-    """Remove one carriage return at the very end, as left by CRLF files."""
-    t = col_of(text)
-    return F.when(t.endswith(F.lit("\r")), F.substring(t, F.lit(1), F.length(t) - 1)).otherwise(t)
-
-
-def line_text(line: Column | str, charset: str = LANDING_CHARSET) -> Column:
-    """Text of a raw landing line: decoded, with one final CR dropped."""
-    return drop_final_cr(decode_charset(line, charset))
-
-
 def split_fields(text: Column | str, sep: str = ",") -> Column:
     """Split at every separator, keeping empty fields (including trailing ones)."""
     return F.split(col_of(text), re.escape(sep), -1)

@@ -61,11 +61,6 @@ def _where(df: DataFrame) -> F.Column:
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
 
 
-def split_lines(lines: DataFrame, sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
-    """Data lines with their fields: ``file_name, line_no, fields`` plus ``carry`` columns."""
-    return lines.select("file_name", "line_no", *carry, split_fields("text", sep).alias("fields"))
-
-
 def kept_lines(lines: DataFrame, codes: Sequence[str] = TRACKED_ITEM_CODES,
                key_field: int = ITEM_CODE_FIELD, sep: str = ",", carry: Sequence[str] = ()) -> DataFrame:
     """Lines whose key field is one of ``codes``: ``file_name, line_no, item_code, text``.
