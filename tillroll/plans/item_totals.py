@@ -11,8 +11,13 @@ two fields, and a kept line with fewer than six fields or an unreadable
 field 5.  The key check runs on every line; the amount check only on kept
 lines, so a bad amount on a discarded line is harmless.
 
-The plan is scan, split, filter, project, partial sum, one shuffle of at
-most one row per code per task, final sum, write.  No row leaves the JVM.
+The plan is: scan (header lines filtered in the Parquet reader), cut field
+1 out of each line without splitting it, keep the tracked codes, split only
+the kept lines, read the amount, partial sum, one shuffle of at most one
+row per code per task, final sum, write.  For a line table the work runs on
+the raw bytes (``sources.landing.data_line_bytes``): in ISO-8859-1 a comma
+is one byte and the codes and amounts are ASCII, so no line is decoded.
+No row leaves the JVM.
 """
 
 from __future__ import annotations

@@ -14,6 +14,8 @@ Two ways in, one shape out.
 Both give ``file_name, line_no, text`` for the data lines: header skipped,
 text decoded, one final CR dropped and empty lines left out.  A file read
 from disk has no line numbers, so ``line_no`` is null there.
+:func:`data_line_bytes` gives the same lines undecoded, for work that only
+reads ASCII fields; :func:`read_landing_file_stream` is the streaming reader.
 """
 
 from __future__ import annotations
