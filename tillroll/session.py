@@ -14,12 +14,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Spark's built-in RocksDB state store: streaming state lives off the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "tillroll", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, rocksdb_state: bool = True) -> SparkSession:
     """Create or reuse a session with the settings the jobs assume.
 
     Adaptive query execution is switched on so that shuffle partition counts
-    are coalesced and skewed join partitions are split at run time.
+    are coalesced and skewed join partitions are split at run time.  Streaming
+    state (the seen lines of the de-duplication, running totals) is kept in
+    RocksDB unless ``rocksdb_state`` is false; a checkpoint must keep the
+    state store it was started with.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +37,8 @@ def build_session(app_name: str = "tillroll", master: str | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false"))
+    if rocksdb_state:
+        builder = builder.config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
