@@ -163,6 +163,14 @@ def test_failed_run_leaves_table_unchanged(spark, tmp_folder):
     assert spark.table(table).count() == 4
 
 
+def test_failed_first_run_creates_no_table(spark, tmp_folder):
+    table = "totals_never_created"
+    bad = data_lines(line_table(spark, {"f.csv": [HEADER, "1,71053,A,6,d,oops,5,UK"]}))
+    with pytest.raises(Exception):
+        it.load_item_totals(bad, table, os.path.join(tmp_folder, "t"))
+    assert not spark.catalog.tableExists(table)
+
+
 def test_required_columns_refuse_null_and_schema_is_checked(spark, tmp_folder):
     from tillroll.operators.sinks import append_to_table
     table = "totals_required"

@@ -80,15 +80,30 @@ def create_table_if_needed(spark: SparkSession, table: str, schema: T.StructType
 
 def append_to_table(df: DataFrame, table: str, schema: T.StructType,
                     location: str | None = None, partition_by: list[str] | None = None) -> None:
-    """Append rows to ``table``, creating it first when missing.
+    """Append rows to ``table``, creating it when missing.
 
     Never merges or removes duplicates.  The batch is checked against the
-    declared schema before anything is written.
+    declared schema before anything is written.  For a missing table the
+    rows are committed first and the table is declared over them afterwards,
+    so a run that fails leaves no table behind.
     """
+    spark = df.sparkSession
     batch = conform(df, schema)
-    create_table_if_needed(df.sparkSession, table, schema, location, partition_by)
-    # The table keeps partition columns last; insert by the table's own column order.
-    batch.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+    if spark.catalog.tableExists(table):
+        check_columns(spark.table(table).schema, schema, f"table {table}")
+        # The table keeps partition columns last; insert by the table's own column order.
+        batch.select(*spark.table(table).columns).write.insertInto(table)
+        return
+    if location is None:
+        writer = batch.write.mode("errorifexists")
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
+        return
+    # A failed earlier attempt commits no data files but may leave the empty folder.
+    writer = batch.write.mode("append")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
+    create_table_if_needed(spark, table, schema, location, partition_by)
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
 
 
 def overwrite_partitions(df: DataFrame, table: str, schema: T.StructType, partition_by: list[str],
