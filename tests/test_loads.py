@@ -100,3 +100,22 @@ def test_partitioned_export_has_one_folder_per_month(spark, small_dir, tmp_folde
     assert {d.split("=", 1)[1] for d in os.listdir(path) if d.startswith("invoice_month=")} == months
     again = loads.partitioned_export(read_table(spark, small_dir, "invoice_lines"), path)
     assert again.count() == read_table(spark, small_dir, "invoice_lines").count()
+
+
+def test_resume_stopped_before_logging_counts_each_file_once(spark, odd_dir, tmp_folder):
+    from tillroll.plans.item_totals import item_rows
+    from tillroll.plans.run_log import pending_files
+    from tillroll.sources.landing import data_line_bytes
+
+    run_log = _copy(spark, odd_dir, "load_runs", loads.RUN_LOG_SCHEMA, "runs_stopped", tmp_folder)
+    lines = read_table(spark, odd_dir, "retail_lines")
+    files = read_table(spark, odd_dir, "landing_files")
+    where = os.path.join(tmp_folder, "totals_stopped")
+    # A first attempt writes its totals and stops before the run is logged.
+    pending = pending_files(files, spark.table(run_log)).select("file_name")
+    partial = (item_rows(data_line_bytes(lines.join(pending, "file_name", "left_semi")))
+               .groupBy("item_code").agg(F.sum("total_amount").alias("total_amount")))
+    loads.write_run_totals(spark, partial, "totals_stopped", where, loads.next_run_id(spark, run_log))
+    loads.resume_item_load(spark, lines, files, run_log, "totals_stopped", where)
+    names, rows = duck_rows(odd_dir, loads.RESUME_ITEM_LOAD_SQL)
+    assert_same_rows(spark.table("totals_stopped"), names, rows)

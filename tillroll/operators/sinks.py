@@ -62,24 +62,35 @@ def _quote_path(path: str) -> str:
 
 def create_table_if_needed(spark: SparkSession, table: str, schema: T.StructType,
                            location: str | None = None, partition_by: list[str] | None = None,
-                           fmt: str = "parquet") -> bool:
+                           fmt: str = "parquet", options: dict[str, str] | None = None) -> bool:
     """Create a missing table from the declared schema; keep an existing one.
 
     Returns True when the table was created.  An existing table must have the
-    declared columns and types.
+    declared columns and types.  ``options`` become the table's data source
+    options (for example ``recursiveFileLookup``).
     """
     if spark.catalog.tableExists(table):
         check_columns(spark.table(table).schema, schema, f"table {table}")
         return False
     partition = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    opts = (" OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")") if options else ""
     where = f" LOCATION {_quote_path(location)}" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:t) ({ddl_of(schema)}) USING {fmt}"
-              f"{partition}{where}", args={"t": table})
+              f"{opts}{partition}{where}", args={"t": table})
     return True
 
 
+def table_property(spark: SparkSession, table: str, name: str) -> str | None:
+    """A row of ``DESCRIBE TABLE EXTENDED`` (for example 'Location'), or None."""
+    for row in spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table}).collect():
+        if row[0] == name:
+            return row[1]
+    return None
+
+
 def append_to_table(df: DataFrame, table: str, schema: T.StructType,
-                    location: str | None = None, partition_by: list[str] | None = None) -> None:
+                    location: str | None = None, partition_by: list[str] | None = None,
+                    options: dict[str, str] | None = None) -> None:
     """Append rows to ``table``, creating it when missing.
 
     Never merges or removes duplicates.  The batch is checked against the
@@ -101,7 +112,7 @@ def append_to_table(df: DataFrame, table: str, schema: T.StructType,
     # A failed earlier attempt commits no data files but may leave the empty folder.
     writer = batch.write.mode("append")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
-    create_table_if_needed(spark, table, schema, location, partition_by)
+    create_table_if_needed(spark, table, schema, location, partition_by, options=options)
     if partition_by:
         spark.catalog.recoverPartitions(table)
 

@@ -61,6 +61,12 @@ RECURRING_LOAD_SQL = ("WITH " + KEPT_ROWS_CTE + ",\ntotals AS (SELECT item_code,
                       "FROM kept GROUP BY item_code)\nSELECT * FROM totals UNION ALL SELECT * FROM totals")
 
 
+# Item totals tables also read the files of nested run folders, so that a
+# restart can write its totals to a folder named after its run and replace
+# that folder when the restart is retried.
+ITEM_TOTALS_TABLE_OPTIONS = {"recursiveFileLookup": "true"}
+
+
 def _where(df: DataFrame) -> F.Column:
     """'file:line' of a row, for error messages."""
     return F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string"))
@@ -117,7 +123,8 @@ def load_item_totals(lines: DataFrame, table: str, location: str | None = None,
 
     Both columns are required; a failed run appends nothing.
     """
-    append_to_table(item_totals_frame(lines, codes), table, ITEM_TOTALS_SCHEMA, location)
+    append_to_table(item_totals_frame(lines, codes), table, ITEM_TOTALS_SCHEMA, location,
+                    options=ITEM_TOTALS_TABLE_OPTIONS)
 
 
 def recurring_load(lines: DataFrame, table: str, runs: int, location: str | None = None,
