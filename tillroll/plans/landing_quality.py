@@ -227,6 +227,27 @@ WHERE (epoch_us(delivered_at) - epoch_us(CAST(business_date + 1 AS TIMESTAMP)))
 """
 
 
+def delivery_gaps(files: DataFrame) -> DataFrame:
+    """Trading days with no delivered file, per store feed, between its first and last delivery.
+
+    Each feed's calendar is generated from its own first and last business
+    date (one row per day, so its size follows the calendar, not the data)
+    and anti-joined with the days that have a file.
+    """
+    spans = files.groupBy("feed").agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi"))
+    days = spans.select("feed", F.explode(F.sequence("lo", "hi")).alias("missing_date"))
+    delivered = files.select("feed", F.col("business_date").alias("missing_date"))
+    return days.join(delivered, ["feed", "missing_date"], "left_anti")
+
+
+STORE_DELIVERY_GAPS_SQL = """
+WITH spans AS (SELECT feed, min(business_date) AS lo, max(business_date) AS hi FROM landing_files GROUP BY 1),
+days AS (SELECT feed, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS missing_date FROM spans)
+SELECT d.feed, d.missing_date FROM days d
+ANTI JOIN landing_files f ON f.feed = d.feed AND f.business_date = d.missing_date
+"""
+
+
 def late_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Well-formed lines dated before the trading day of the file carrying them."""
     parsed = parsed_lines(lines)
@@ -313,6 +334,11 @@ def late_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_files(_files(spark, tables_dir))
 
 
+def store_delivery_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading days each store feed delivered nothing for."""
+    return delivery_gaps(_files(spark, tables_dir))
+
+
 def late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines dated before their file's trading day."""
     return late_lines(_lines(spark, tables_dir), _files(spark, tables_dir))
