@@ -128,12 +128,12 @@ def overwrite_partitions(df: DataFrame, table: str, schema: T.StructType, partit
     batch = conform(df, schema)
     create_table_if_needed(spark, table, schema, location, partition_by)
     cols = [f.name for f in spark.table(table).schema.fields]
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        batch.select(*cols).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # The write option keeps the session's own overwrite mode untouched; it applies to path writes.
+    folder = table_property(spark, table, "Location")
+    (batch.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(folder))
+    spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
 
 
 # CSV options that make text written by Spark read back to the same values:
