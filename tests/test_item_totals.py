@@ -105,6 +105,8 @@ def test_plan_has_one_exchange_and_no_python(spark, small_dir):
     plan = it.item_totals_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+    # Every check works on the raw bytes: no line is decoded.
+    assert "StringDecode" not in plan
 
 
 def _write(path, lines, newline=b"\n", opener=open):
