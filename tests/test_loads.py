@@ -119,3 +119,16 @@ def test_resume_stopped_before_logging_counts_each_file_once(spark, odd_dir, tmp
     loads.resume_item_load(spark, lines, files, run_log, "totals_stopped", where)
     names, rows = duck_rows(odd_dir, loads.RESUME_ITEM_LOAD_SQL)
     assert_same_rows(spark.table("totals_stopped"), names, rows)
+
+
+def test_delivery_gaps_match_brute_force(spark):
+    import datetime as dt
+
+    from tillroll.plans.landing_quality import delivery_gaps
+    d = dt.date(2024, 3, 1)
+    # Made-up manifest: feed a delivers on days 0, 1, 4 (twice on day 4); feed b only once.
+    rows = [("a1", "a", d), ("a2", "a", d + dt.timedelta(1)), ("a3", "a", d + dt.timedelta(4)),
+            ("a3r", "a", d + dt.timedelta(4)), ("b1", "b", d + dt.timedelta(2))]
+    files = spark.createDataFrame(rows, "file_name string, feed string, business_date date")
+    got = sorted((r.feed, r.missing_date) for r in delivery_gaps(files).collect())
+    assert got == [("a", d + dt.timedelta(2)), ("a", d + dt.timedelta(3))]
