@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.samples import LONGEST, balanced_ids, is_held_out
-from tillroll.llm.texts import chunks
+from tillroll.llm.texts import chunks, distinct
 from tillroll.sources.tables import read_table
 
 ORDER = 3
@@ -57,7 +57,7 @@ class ContextTrees:
         for order in range(ORDER + 1):
             mask = np.uint32((1 << 8 * (order + 1)) - 1)
             seen = [np.unique(grams[name] & mask, return_counts=True) for name in self.languages]
-            codes = np.unique(np.concatenate([s[0] for s in seen]))
+            codes = distinct(*(s[0] for s in seen))
             counts = np.zeros((len(codes) + 1, n))  # the last row: never seen
             for k, (code, count) in enumerate(seen):
                 counts[np.searchsorted(codes, code), k] = count

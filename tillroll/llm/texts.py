@@ -105,6 +105,12 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def distinct(*arrays: np.ndarray) -> np.ndarray:
+    """The distinct values of all arrays in order, by a plain sort (faster here than a hash table)."""
+    x = np.sort(np.concatenate(arrays))
+    return x[np.append(True, x[1:] != x[:-1])] if len(x) else x
+
+
 _IS_BLANK = np.zeros(256, bool)
 _IS_BLANK[[ord(c) for c in BLANKS]] = True
 
@@ -116,7 +122,7 @@ def word_spans(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts = np.flatnonzero((word[1:-1] == 1) & (word[:-2] == 0))
     ends = np.flatnonzero((word[1:-1] == 1) & (word[2:] == 0)) + 1
     # A word that runs over the border of two texts is two words.
-    borders = np.unique(chunk.offsets[1:-1])
+    borders = distinct(chunk.offsets[1:-1])
     borders = borders[(borders > 0) & (borders < len(chunk.data))]
     cut = borders[(word[borders] == 1) & (word[borders + 1] == 1)]
     if len(cut):
