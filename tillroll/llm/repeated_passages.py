@@ -45,38 +45,29 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, t) for t in (np.uint64, *[np.int64] * 4))
     starts = np.arange(len(data) - _PART + 1)
     parts = span_hashes(prefix_sums(data), starts, starts + _PART)
-    least = _slide(np.minimum, parts)
-    at = repeat_ranges(offsets[:-1], n)
-    text = np.repeat(np.arange(len(n)), n)
-    within = at - offsets[:-1][text]
-    label = least[at]
-    border = np.append(True, (label[1:] != label[:-1]) | (text[1:] != text[:-1])) | (within % SEGMENT_STRINGS == 0)
-    first = np.flatnonzero(border)
-    label, count = label[first], np.diff(np.append(first, len(at)))
-    # A part is the least of some string if it equals the greatest such label around it.
-    padded = np.concatenate([np.full(_PARTS - 1, least[0]), least, np.full(_PARTS - 1, least[-1])])
-    chosen = np.flatnonzero(parts == _slide(np.maximum, padded))
-    low = np.searchsorted(chosen, at[first])
-    high = np.searchsorted(chosen, at[first] + count + _PARTS - 1)
-    there = parts[chosen[repeat_ranges(low, high - low)]] == np.repeat(label, high - low)
-    times = np.bincount(np.repeat(np.arange(len(first)), high - low), there, len(first)).astype(np.int64)
-    return label, text[first], within[first], count, times
-
-
-def _slide(least_or_greatest: np.ufunc, values: np.ndarray) -> np.ndarray:
-    """The least (greatest) of each window of as many values as a string has parts."""
+    # The place of a part in the low bits tells two equal parts apart.
+    low = np.uint64((1 << len(data).bit_length()) - 1)
+    least = parts & ~low | starts.astype(np.uint64)
     width = 1
     while width < _PARTS:
         step = min(width, _PARTS - width)
-        values = least_or_greatest(values[:-step], values[step:])
+        least = np.minimum(least[:-step], least[step:])
         width += step
-    return values
+    at = repeat_ranges(offsets[:-1], n)
+    text = np.repeat(np.arange(len(n)), n)
+    within = at - offsets[:-1][text]
+    least = least[at]
+    moved = np.flatnonzero(np.append(True, least[1:] != least[:-1]) | (within % SEGMENT_STRINGS == 0))
+    label, text, within = parts[(least[moved] & low).astype(np.int64)], text[moved], within[moved]
+    first = np.flatnonzero(np.append(True, (label[1:] != label[:-1]) | (text[1:] != text[:-1])) | (within % SEGMENT_STRINGS == 0))
+    return (label[first], text[first], within[first], np.diff(np.append(moved[first], len(at))),
+            np.diff(np.append(first, len(moved))))
 
 
 def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Positions of all suffixes in order; the suffix at i ends at ends[i], and of two equal ones the earlier comes first.
 
-    ``text`` holds up to 2^21 bytes.  A round doubles the length by which the
+    ``text`` holds fewer than 2^21 bytes.  A round doubles the length by which the
     suffixes are sorted and touches only those that are still tied.  Keys carry
     the position in their low bits, so a plain sort does.
     """
@@ -97,9 +88,9 @@ def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     order = (key & low).astype(np.int64)
     rank = np.zeros(n, np.int64)
 
-    def ranked(places: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def ranked(places: np.ndarray, keys: np.ndarray, ended: np.ndarray | bool = False) -> np.ndarray:
         """Give tied suffixes the place of their first; return which places are tied."""
-        fresh = np.append(True, keys[1:] != keys[:-1])
+        fresh = np.append(True, keys[1:] != keys[:-1]) | ended
         first = np.flatnonzero(fresh)
         rank[order[places]] = places[first][np.cumsum(fresh) - 1]
         alone = fresh & np.append(fresh[1:], True)
@@ -110,19 +101,11 @@ def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         at = order[tied]
         beyond = at + depth
         # A suffix that has ended is smaller than all that go on; ended ones follow by position.
-        inside = beyond < ends[at]
-        group = rank[at]
-        ended = tied[~inside]
-        if len(ended):
-            by = np.lexsort((at, np.where(inside, rank[np.minimum(beyond, n - 1)] + 1, 0), group))
-            second = np.where(inside, rank[np.minimum(beyond, n - 1)] + n, at)[by]
-            order[tied] = at[by]
-            keys = group[by] * (2 * n + 1) + second
-        else:
-            key = np.sort(group.astype(np.uint64) << np.uint64(42) | rank[beyond].astype(np.uint64) << bits | at.astype(np.uint64))
-            order[tied] = (key & low).astype(np.int64)
-            keys = key >> bits
-        tied = ranked(tied, keys)
+        second = np.where(beyond < ends[at], rank[np.minimum(beyond, n - 1)] + 1, 0)
+        key = np.sort((rank[at] << 42 | second << 21 | at).astype(np.uint64))
+        order[tied] = (key & low).astype(np.int64)
+        key >>= bits
+        tied = ranked(tied, key, key & low == 0)
         depth *= 2
     return order
 
@@ -167,7 +150,23 @@ def _runs(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _search(doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
-    """Search one shard: repeated or not for each string, with its segment and place; segments are in corpus order."""
+    """Search one shard: repeated or not for each string, with its segment and place; segments are in corpus order.
+
+    A segment that equals an earlier one as a whole has its strings there, so the
+    suffix array leaves it out.
+    """
+    known: dict[bytes, int] = {}
+    copy_of = np.array([known.setdefault(t, i) for i, t in enumerate(texts)])
+    new = np.flatnonzero(copy_of == np.arange(len(texts)))
+    repeated, string, owner, place = _search_distinct(doc[new], start[new], [texts[i] for i in new.tolist()])
+    copies = np.flatnonzero((copy_of != np.arange(len(texts))) & ((doc != doc[copy_of]) | (start != start[copy_of])))
+    n = np.array([len(texts[i]) - LENGTH + 1 for i in copies.tolist()], np.int64)
+    more = np.ones(int(n.sum()), bool)
+    return (np.append(repeated, more), np.append(string, more), np.append(new[owner], np.repeat(copies, n)),
+            np.append(place, repeat_ranges(np.zeros(len(n), np.int64), n)))
+
+
+def _search_distinct(doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     size = np.array([len(t) for t in texts])
     text = np.frombuffer(b"".join(texts), np.uint8)
     ends = np.repeat(np.cumsum(size), size)
