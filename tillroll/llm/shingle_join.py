@@ -15,6 +15,8 @@ reaches a threshold.  Links are found without comparing all pairs:
    only the others are compared, shingle by shingle.
 
 Equal sets are one set throughout, so copies cost nothing beyond the first step.
+The lower the threshold, the smaller the classes and the more sets meet by
+chance: results stay exact, but below 85 percent groups of long texts grow large.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ from tillroll.sources.tables import read_table
 
 #: Sets in a block of a group; two blocks are compared in one task.
 BLOCK = 1024
-_GROWTH = 1.5
+_GROWTH = 1.25
 
 
 def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +95,10 @@ class Classes:
     def tokens(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all sets and the set of each; sets near the next range are dealt as its members, too."""
         band = np.searchsorted(self.lows, sizes, "right") - 1
+        highest = np.searchsorted(self.lows, sizes * 100 // self.percent, "right") - 1  # that of the largest partner
         found, owner = [], []
-        above = np.append(self.lows, np.iinfo(np.int64).max // 100)[band + 1]
-        for rows, own in ((np.flatnonzero(sizes > 0), band),
-                          (np.flatnonzero((sizes > 0) & (sizes * 100 >= above * self.percent)), band + 1)):
-            if not len(rows):
-                continue
+        for up in range(int((highest - band).max(initial=-1)) + 1):
+            own, rows = band + up, np.flatnonzero((sizes > 0) & (band + up <= highest))
             chosen = np.zeros(len(sizes), bool)
             chosen[rows] = True
             text = np.repeat(np.arange(len(sizes)), sizes)
@@ -255,7 +255,7 @@ def group_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return tasks.groupBy("root", "low", "high").applyInArrow(compare, "key long, other long, n long")
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
     """One row per row of ``documents``: doc_id, n_shingles, component_id, n_links.
 
     Two documents link if their common shingles are at least ``percent`` percent
@@ -288,7 +288,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
-def drop_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def drop_similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
     """The documents without those that have a smaller doc_id in their component; all columns stay."""
     similar = similar_documents(documents, words, percent)
     dropped = similar.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
