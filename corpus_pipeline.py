@@ -24,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one of each group of documents whose five-word shingles are 80 percent alike."""
-    return drop_similar_documents(docs, words=5, percent=80)
+    """Keep one of each group of documents whose five-word shingles are 85 percent alike."""
+    return drop_similar_documents(docs, words=5, percent=85)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
