@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import col_of
 
+# Patterns end in \\z, because $ also matches before a final line end.
+
 # A decimal number with optional sign, fraction and exponent, or NaN / inf /
 # infinity in any case, with ASCII white space around it.
 NUMBER_PATTERN = (r"^[\t\n\x0B\f\r ]*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-                  r"|(?i:nan|inf|infinity)))[\t\n\x0B\f\r ]*$")
+                  r"|(?i:nan|inf|infinity)))[\t\n\x0B\f\r ]*\z")
 
 # Finite decimal numbers only: no NaN or infinity spelled out.
 DECIMAL_PATTERN = (r"^[\t\n\x0B\f\r ]*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-                   r"[\t\n\x0B\f\r ]*$")
+                   r"[\t\n\x0B\f\r ]*\z")
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DIGITS_PATTERN = r"^[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def parse_number(text: Column | str) -> Column:

@@ -44,7 +44,8 @@ def has_field(text: Column | str, index: int, sep: str = ",") -> Column:
     t = col_of(text)
     if index == 0:
         return t.isNotNull()
-    return F.length(F.substring_index(t, sep, index)) < F.length(t)
+    # Bytes, not characters: undecoded Latin-1 isn't valid UTF-8, whose characters can't be counted.
+    return F.octet_length(F.substring_index(t, sep, index)) < F.octet_length(t)
 
 
 def nth_field(text: Column | str, index: int, sep: str = ",") -> Column:

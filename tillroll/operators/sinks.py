@@ -9,6 +9,10 @@ the write itself rather than a separate pass over the data.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,51 +92,61 @@ def table_property(spark: SparkSession, table: str, name: str) -> str | None:
     return None
 
 
+def _holds_rows(spark: SparkSession, location: str, schema: T.StructType) -> bool:
+    try:
+        return not spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(location).isEmpty()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def append_to_table(df: DataFrame, table: str, schema: T.StructType,
                     location: str | None = None, partition_by: list[str] | None = None,
                     options: dict[str, str] | None = None) -> None:
     """Append rows to ``table``, creating it when missing.
 
     Never merges or removes duplicates.  The batch is checked against the
-    declared schema before anything is written.  For a missing table the
-    rows are committed first and the table is declared over them afterwards,
-    so a run that fails leaves no table behind.
+    declared schema before anything is written.  A missing table is declared
+    first and then filled by one commit, so a stopped run leaves at most an
+    empty table, and a retry adds the rows once.  A failed run leaves no new
+    table.  A new table refuses a location that already holds rows.
     """
     spark = df.sparkSession
     batch = conform(df, schema)
-    if spark.catalog.tableExists(table):
-        check_columns(spark.table(table).schema, schema, f"table {table}")
+    if location and not spark.catalog.tableExists(table) and _holds_rows(spark, location, schema):
+        raise ValueError(f"{location} already holds rows; declare the table over them or choose another folder")
+    new = create_table_if_needed(spark, table, schema, location, partition_by, options=options)
+    try:
         # The table keeps partition columns last; insert by the table's own column order.
         batch.select(*spark.table(table).columns).write.insertInto(table)
-        return
-    if location is None:
-        writer = batch.write.mode("errorifexists")
-        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(table)
-        return
-    # A failed earlier attempt commits no data files but may leave the empty folder.
-    writer = batch.write.mode("append")
-    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(location)
-    create_table_if_needed(spark, table, schema, location, partition_by, options=options)
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
+    except Exception:
+        if new:
+            spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
+        raise
 
 
-def overwrite_partitions(df: DataFrame, table: str, schema: T.StructType, partition_by: list[str],
-                         location: str | None = None) -> None:
-    """Replace only the partitions that ``df`` holds rows for; keep all others.
+def replace_partitions(df: DataFrame, table: str, schema: T.StructType, partition: str, values: Iterable[object],
+                       location: str | None = None) -> None:
+    """Make the partitions of ``values`` hold exactly the rows of ``df``; keep all others.
 
-    This makes a re-run of one day's load replace that day instead of adding
-    to it.
+    A value without rows ends up without a partition, so a re-run replaces a
+    day's load even if nothing is left of it.  Rows go to a new folder, and the
+    catalog then points the partitions there; a run that fails before that
+    changes nothing.
     """
     spark = df.sparkSession
     batch = conform(df, schema)
-    create_table_if_needed(spark, table, schema, location, partition_by)
-    cols = [f.name for f in spark.table(table).schema.fields]
-    # The write option keeps the session's own overwrite mode untouched; it applies to path writes.
-    folder = table_property(spark, table, "Location")
-    (batch.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(folder))
-    spark.catalog.recoverPartitions(table)
+    create_table_if_needed(spark, table, schema, location, [partition])
+    folder = f"{table_property(spark, table, 'Location').rstrip('/')}/load-{uuid.uuid4().hex}"
+    batch.write.partitionBy(partition).parquet(folder)
+    written = {str(r[0]) for r in spark.read.schema(schema).parquet(folder).select(partition).distinct().collect()}
+    specs = {v: f"PARTITION (`{partition}` = '{v}')" for v in sorted({str(v) for v in values} | written)}
+    if specs:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS {', '.join(specs.values())}", args={"t": table})
+    if written:
+        added = " ".join(f"{specs[v]} LOCATION {_quote_path(f'{folder}/{partition}={v}')}" for v in sorted(written))
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {added}", args={"t": table})
     spark.catalog.refreshTable(table)
 
 
