@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck_rows
-from tillroll.operators.sinks import append_to_table
+from tests.lines import HEADER, line_table
+from tillroll.operators.sinks import append_to_table, create_table_if_needed
 from tillroll.plans import loads
+from tillroll.plans.item_totals import ITEM_TOTALS_SCHEMA, ITEM_TOTALS_TABLE_OPTIONS
 from tillroll.sources.tables import read_table
 
 
@@ -115,7 +118,13 @@ def test_resume_stopped_before_logging_counts_each_file_once(spark, odd_dir, tmp
     pending = pending_files(files, spark.table(run_log)).select("file_name")
     partial = (item_rows(data_line_bytes(lines.join(pending, "file_name", "left_semi")))
                .groupBy("item_code").agg(F.sum("total_amount").alias("total_amount")))
-    loads.write_run_totals(spark, partial, "totals_stopped", where, loads.next_run_id(spark, run_log))
+    started = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    run_id = loads.next_run_id(spark, run_log)
+    loads.write_run_totals(spark, partial, "totals_stopped", where, run_id, started)
+    # Another process logs a run under the same id before the retry; it has read no file.
+    other = spark.createDataFrame([(run_id, started.date(), 1, dt.datetime(2025, 1, 2), None, "success", [])],
+                                  loads.RUN_LOG_SCHEMA)
+    append_to_table(other, run_log, loads.RUN_LOG_SCHEMA)
     loads.resume_item_load(spark, lines, files, run_log, "totals_stopped", where)
     names, rows = duck_rows(odd_dir, loads.RESUME_ITEM_LOAD_SQL)
     assert_same_rows(spark.table("totals_stopped"), names, rows)
@@ -132,3 +141,41 @@ def test_delivery_gaps_match_brute_force(spark):
     files = spark.createDataFrame(rows, "file_name string, feed string, business_date date")
     got = sorted((r.feed, r.missing_date) for r in delivery_gaps(files).collect())
     assert got == [("a", d + dt.timedelta(2)), ("a", d + dt.timedelta(3))]
+
+
+GOOD, BAD = "536365,71053,LANTERN,6,3/5/2024 8:26,3.39,17850,France", "536365,71053,LANTERN"
+
+
+@pytest.mark.parametrize("data", [[GOOD], [BAD], [GOOD, BAD], []])
+def test_deliveries_without_good_or_bad_lines(spark, tmp_folder, data):
+    warehouse = f"wh_clean_{len(data)}_{data == [GOOD]}"
+    for i in range(2):
+        bad = loads.append_landing(spark, line_table(spark, {"f.csv": [HEADER, *data]}), warehouse,
+                                   os.path.join(tmp_folder, f"b{i}"))
+        assert bad.count() == data.count(BAD)
+        assert spark.table(warehouse).count() == (i + 1) * data.count(GOOD)
+
+
+def test_a_corrected_day_without_kept_lines_ends_up_empty(spark, tmp_folder):
+    days = [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+    files = spark.createDataFrame([("a.csv", days[0]), ("b.csv", days[1])], "file_name string, business_date date")
+    table, where = "daily_corrected", os.path.join(tmp_folder, "d")
+    loads.load_trading_days(line_table(spark, {f: [HEADER, GOOD] for f in ("a.csv", "b.csv")}), files, table, where)
+    assert {r.run_date for r in spark.table(table).collect()} == set(days)
+    loads.load_trading_days(line_table(spark, {"a.csv": [HEADER]}), files, table, where, days[:1])
+    assert {r.run_date for r in spark.table(table).collect()} == {days[1]}
+
+
+@pytest.mark.parametrize("located", [True, False])
+def test_new_tables_are_declared_in_full_and_filled_once(spark, tmp_folder, located):
+    table, where = f"totals_new_{located}", os.path.join(tmp_folder, "t") if located else None
+    rows = spark.createDataFrame([("71053", 1.0)], ITEM_TOTALS_SCHEMA)
+    # A first run that stopped after declaring the table.
+    create_table_if_needed(spark, table, ITEM_TOTALS_SCHEMA, where, options=ITEM_TOTALS_TABLE_OPTIONS)
+    append_to_table(rows, table, ITEM_TOTALS_SCHEMA, where, options=ITEM_TOTALS_TABLE_OPTIONS)
+    started = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    loads.write_run_totals(spark, rows, table, where, 7, started)
+    assert spark.table(table).count() == 2
+    if located:
+        with pytest.raises(ValueError):
+            append_to_table(rows, f"{table}_again", ITEM_TOTALS_SCHEMA, where, options=ITEM_TOTALS_TABLE_OPTIONS)

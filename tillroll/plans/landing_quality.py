@@ -136,12 +136,12 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
         "file_name", "line_no", F.col("p.reason").alias("reason"), "text")
 
 
-def load_parsed_lines(lines: DataFrame, path: str) -> tuple[str, str]:
+def load_parsed_lines(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Parse once and write good and rejected lines side by side in one pass.
 
-    Returns the folders of the good records and of the quarantine.  Bad
-    lines never fail the job; they land in the quarantine with file, line
-    number, text and reason.
+    Returns the good records and the quarantine, as read back; either may be
+    empty.  Bad lines never fail the job; they land in the quarantine with
+    file, line number, text and reason.
     """
     parsed = parsed_lines(lines)
     outcome = F.when(F.col("p.reason").isNull(), F.lit("good")).otherwise(F.lit("quarantine"))
@@ -149,7 +149,9 @@ def load_parsed_lines(lines: DataFrame, path: str) -> tuple[str, str]:
         "file_name", "line_no", *[F.col(f"p.{c}").alias(c) for c in PARSED_COLUMNS[2:]],
         F.col("p.reason").alias("reason"), "text", outcome.alias("outcome"))
     export_parquet(flat, path, partition_by=["outcome"])
-    return f"{path}/outcome=good", f"{path}/outcome=quarantine"
+    written = lines.sparkSession.read.schema(flat.schema).parquet(path)
+    good, bad = (written.where(F.col("outcome") == x).drop("outcome") for x in ("good", "quarantine"))
+    return good.select(*PARSED_COLUMNS), bad
 
 
 def file_validation(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -311,7 +313,7 @@ def filter_in_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_landing_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Good landing lines as typed records; bad ones written to a quarantine folder."""
     good, _ = load_parsed_lines(_lines(spark, tables_dir), scratch_path(spark, "parsed_landing"))
-    return spark.read.parquet(good).select(*PARSED_COLUMNS)
+    return good
 
 
 def quarantine_bad_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:

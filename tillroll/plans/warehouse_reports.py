@@ -361,18 +361,21 @@ def price_outliers(lines: DataFrame, mads: float = OUTLIER_MADS,
                    min_rows: int = OUTLIER_MIN_ROWS) -> DataFrame:
     """Lines priced more than ``mads`` median absolute deviations from their code's median.
 
-    Exact medians come from Spark's ``median`` aggregate, which keeps one
-    count per distinct price and merges partial results, so a code with very
-    many rows but few distinct prices stays cheap.
+    Lines are first counted per code and price.  Both medians and the prices
+    that stand out come from these counts, so a best-selling code is as cheap
+    as any; the lines are read again only to pick those with such a price.
     """
     priced = lines.where(F.col("unit_price").isNotNull())
-    med = (priced.groupBy("stock_code")
-           .agg(F.count(F.lit(1)).alias("n"), F.median("unit_price").alias("median_price"))
-           .where(F.col("n") >= min_rows))
-    dev = priced.join(med, "stock_code").withColumn("dev", F.abs(F.col("unit_price") - F.col("median_price")))
-    mad = dev.groupBy("stock_code").agg(F.median("dev").alias("mad"))
-    return (dev.join(mad, "stock_code")
-            .where((F.col("mad") > 0) & (F.col("dev") > F.lit(mads) * F.col("mad")))
+    prices = priced.groupBy("stock_code", "unit_price").agg(F.count(F.lit(1)).alias("n"))
+    med = (prices.groupBy("stock_code")
+           .agg(F.sum("n").alias("lines"), F.percentile("unit_price", 0.5, F.col("n")).alias("median_price"))
+           .where(F.col("lines") >= min_rows))
+    dev = prices.join(med, "stock_code").withColumn("dev", F.abs(F.col("unit_price") - F.col("median_price")))
+    mad = dev.groupBy("stock_code").agg(F.percentile("dev", 0.5, F.col("n")).alias("mad"))
+    far = (dev.join(mad, "stock_code")
+           .where((F.col("mad") > 0) & (F.col("dev") > F.lit(mads) * F.col("mad")))
+           .select("stock_code", "unit_price", "median_price", "mad"))
+    return (priced.join(far, ["stock_code", "unit_price"])
             .select("invoice_no", "stock_code", "invoice_ts", "unit_price", "median_price", "mad"))
 
 
