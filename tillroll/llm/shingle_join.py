@@ -99,6 +99,8 @@ class Classes:
         found, owner = [], []
         for up in range(int((highest - band).max(initial=-1)) + 1):
             own, rows = band + up, np.flatnonzero((sizes > 0) & (band + up <= highest))
+            if not len(rows):
+                continue
             chosen = np.zeros(len(sizes), bool)
             chosen[rows] = True
             text = np.repeat(np.arange(len(sizes)), sizes)
