@@ -202,7 +202,10 @@ def redelivered(lines: DataFrame, files: DataFrame) -> DataFrame:
     ranked = fp.withColumn("original_file", first.getField("file_name"))
     copies = ranked.where(F.col("file_name") != F.col("original_file")).select(
         "file_name", "original_file", "delivered_at", "n_lines")
-    body = lines.where(F.col("line_no") > 0).select("file_name", "line_no", "line")
+    compared = copies.select(F.explode(F.array("file_name", "original_file")).alias("file_name")).distinct()
+    # Only lines of copies and their originals are shuffled to be compared.
+    body = (lines.where(F.col("line_no") > 0).select("file_name", "line_no", "line")
+            .join(compared, "file_name", "left_semi"))
     copy_lines = body.join(copies.select("file_name", "original_file"), "file_name")
     orig_lines = body.select(F.col("file_name").alias("original_file"), "line_no",
                              F.col("line").alias("original_line"))

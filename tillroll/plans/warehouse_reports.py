@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.calendar import (iso_weekday, month_index, utc_date, utc_hour,
-                                         utc_timestamp, whole_days_between)
+                                         utc_timestamp, whole_days_between, year_month)
 from tillroll.functions.retail import (country_key, is_cancellation, is_purchase, line_value,
                                        normalized_code)
 from tillroll.functions.text import TRACKED_ITEM_CODES
@@ -631,3 +631,119 @@ def warehouse_vs_landing_totals_job(spark: SparkSession, tables_dir: str) -> Dat
 def dedup_invoice_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The warehouse table without repeated rows."""
     return dedup_invoice_lines(_wh(spark, tables_dir))
+
+
+def match_cancellations(lines: DataFrame) -> DataFrame:
+    """Each cancelled item of a known customer with their latest purchase of it up to then.
+
+    Purchases and cancellations of a customer and code are put in one order in
+    time, and every cancellation takes the last purchase before it.  That is one
+    shuffle and a running value, where a join on times would pair up all of them.
+    """
+    known = lines.where(F.col("customer_id").isNotNull())
+    item = ["customer_id", "stock_code"]
+    cancelled = (known.where(is_cancellation()).groupBy(*item, "invoice_no")
+                 .agg(F.min("invoice_ts").alias("at"), (-F.sum("quantity")).alias("cancelled_quantity")))
+    bought = (known.where(is_purchase() & (F.col("quantity") > 0)).groupBy(*item, F.col("invoice_ts").alias("at"))
+              .agg(F.min("invoice_no").alias("purchase_invoice")))
+    events = (bought.withColumn("purchase", F.struct("purchase_invoice", F.col("at").alias("purchased_at")))
+              .drop("purchase_invoice").unionByName(cancelled, allowMissingColumns=True))
+    # At equal times the purchase comes first.
+    order = (Window.partitionBy(*item).orderBy("at", F.col("invoice_no").isNotNull())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (events.withColumn("latest", F.last("purchase", ignorenulls=True).over(order))
+            .where(F.col("invoice_no").isNotNull())
+            .select("invoice_no", *item, F.col("at").alias("cancelled_at"), "cancelled_quantity",
+                    "latest.purchase_invoice", "latest.purchased_at"))
+
+
+MATCH_CANCELLATIONS_SQL = """
+WITH cancelled AS (
+  SELECT invoice_no, customer_id, stock_code, min(invoice_ts) AS cancelled_at,
+         CAST(-sum(quantity) AS BIGINT) AS cancelled_quantity
+  FROM invoice_lines WHERE customer_id IS NOT NULL AND starts_with(invoice_no, 'C') GROUP BY ALL),
+bought AS (
+  SELECT customer_id, stock_code, invoice_ts AS purchased_at, min(invoice_no) AS purchase_invoice
+  FROM invoice_lines
+  WHERE customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C') AND quantity > 0 GROUP BY ALL)
+SELECT c.*, b.purchase_invoice, b.purchased_at
+FROM cancelled c ASOF LEFT JOIN bought b
+  ON c.customer_id = b.customer_id AND c.stock_code = b.stock_code AND c.cancelled_at >= b.purchased_at
+"""
+
+
+def match_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was returned, and how soon after it was bought."""
+    return match_cancellations(read_table(spark, tables_dir, INVOICE_LINES))
+
+
+def sales_subtotals(lines: DataFrame) -> DataFrame:
+    """Sales by country, month and item, with subtotals by month, by country and over everything.
+
+    ``level`` says how many of the three columns a row is for; the others are null.
+    """
+    keys = ["country_key", "month", "stock_code"]
+    keyed = lines.select(country_key().alias("country_key"), year_month(utc_date("invoice_ts")).alias("month"),
+                         "stock_code", "invoice_no", "customer_id", "quantity", line_value().alias("value"))
+    return keyed.rollup(*keys).agg(
+        (F.lit(len(keys)) - F.bit_count(F.grouping_id())).alias("level"),
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"), F.sum("quantity").alias("total_quantity"),
+        F.round(F.sum("value"), 2).alias("total_value"),
+    ).select("level", *keys, "lines", "invoices", "customers", "total_quantity", "total_value")
+
+
+SALES_SUBTOTALS_SQL = f"""
+SELECT CAST(3 - bit_count(CAST(grouping(country_key, month, stock_code) AS BIGINT)) AS INTEGER) AS level,
+       country_key, month, stock_code, count(*) AS lines, count(DISTINCT invoice_no) AS invoices,
+       count(DISTINCT customer_id) AS customers, CAST(sum(quantity) AS BIGINT) AS total_quantity,
+       round(sum(quantity * unit_price), 2) AS total_value
+FROM (SELECT upper(trim(country)) AS country_key, strftime({_utc_date_sql("invoice_ts")}, '%Y-%m') AS month,
+             stock_code, invoice_no, customer_id, quantity, unit_price FROM invoice_lines)
+GROUP BY ROLLUP (country_key, month, stock_code)
+HAVING count(*) > 0
+"""
+
+
+def sales_subtotals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales report with its subtotals."""
+    return sales_subtotals(read_table(spark, tables_dir, INVOICE_LINES))
+
+
+def item_abc_classes(lines: DataFrame) -> DataFrame:
+    """Rank items by sales value and class them: A up to 80 percent of all sales, B up to 95, C the rest.
+
+    Items are ranked after they are summed, so the one ordered window holds a row per
+    stock code however many lines there are.
+    """
+    value = F.coalesce(F.round(F.sum(line_value()), 2), F.lit(0.0))
+    items = lines.groupBy("stock_code").agg(value.alias("value"))
+    order = Window.orderBy(F.desc("value"), "stock_code")
+    # Cents are added as decimals, so shares do not depend on the order of addition.
+    sold = F.greatest(F.col("value"), F.lit(0.0)).cast("decimal(28,2)")
+    before = F.coalesce(F.sum(sold).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("double")
+    everything = F.sum(sold).over(Window.partitionBy()).cast("double")
+    ranked = items.select("stock_code", "value", F.row_number().over(order).cast("bigint").alias("sales_rank"),
+                          F.when(everything > 0, before / everything).alias("share_before"))
+    share = F.col("share_before")
+    return ranked.withColumn("abc_class", F.when(share < 0.80, "A").when(share < 0.95, "B").otherwise("C"))
+
+
+ITEM_ABC_CLASSES_SQL = """
+WITH items AS (
+  SELECT stock_code, coalesce(round(sum(quantity * unit_price), 2), 0) AS value
+  FROM invoice_lines GROUP BY stock_code),
+ranked AS (
+  SELECT stock_code, value, row_number() OVER (ORDER BY value DESC, stock_code) AS sales_rank,
+         coalesce(sum(CAST(greatest(value, 0) AS DECIMAL(28, 2))) OVER (
+           ORDER BY value DESC, stock_code ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)::DOUBLE
+         / nullif(sum(CAST(greatest(value, 0) AS DECIMAL(28, 2))) OVER ()::DOUBLE, 0) AS share_before
+  FROM items)
+SELECT *, CASE WHEN share_before < 0.80 THEN 'A' WHEN share_before < 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked
+"""
+
+
+def item_abc_classes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which items make most of the sales."""
+    return item_abc_classes(read_table(spark, tables_dir, INVOICE_LINES))
