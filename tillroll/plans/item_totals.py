@@ -32,7 +32,7 @@ from tillroll.functions.numbers import require_number
 from tillroll.functions.text import (AMOUNT_FIELD, ITEM_CODE_FIELD, TRACKED_ITEM_CODES, field,
                                      field_count, has_field, nth_field, split_fields)
 from tillroll.operators.relational import filter_in, sum_by_key
-from tillroll.operators.sinks import append_to_table, conform, export_parquet
+from tillroll.operators.sinks import append_to_table, conform, export_csv, export_parquet, read_csv_export
 from tillroll.session import scratch_path, unique_table_name
 from tillroll.sources.landing import (LANDING_LINES_CTE, data_line_bytes, read_landing_files,
                                      require_files)
@@ -150,14 +150,19 @@ def read_input_lines(spark: SparkSession, input_path: str, input_format: str = "
 
 def file_to_file(spark: SparkSession, input_path: str, output_path: str,
                  input_format: str = "lines", codes: Sequence[str] = TRACKED_ITEM_CODES,
-                 mode: str = "errorifexists") -> DataFrame:
-    """Compute the totals of an input location and write them as Parquet to a folder.
+                 mode: str = "errorifexists", output_format: str = "parquet") -> DataFrame:
+    """Compute the totals of an input location and write them to a folder as ``parquet`` or ``csv``.
 
     Returns the rows read back from the output folder.  The output becomes
     visible only when the whole job commits.
     """
+    if output_format not in ("parquet", "csv"):
+        raise ValueError(f"unknown output format {output_format!r}")
     totals = conform(item_totals_frame(read_input_lines(spark, input_path, input_format), codes),
                      ITEM_TOTALS_SCHEMA)
+    if output_format == "csv":
+        export_csv(totals, output_path, mode=mode)
+        return read_csv_export(spark, output_path, ITEM_TOTALS_SCHEMA)
     export_parquet(totals, output_path, mode=mode)
     return spark.read.parquet(output_path)
 

@@ -9,13 +9,18 @@ still reaches the shuffle as one row per task.
 
 from __future__ import annotations
 
+import gzip
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillroll.functions.calendar import hours_between, utc_date, utc_midnight_after
 from tillroll.functions.csvline import with_parsed_invoice
-from tillroll.functions.text import TRACKED_ITEM_CODES, field, field_count, nth_field, split_fields
+from tillroll.functions.text import (LANDING_CHARSET, TRACKED_ITEM_CODES, field, field_count, nth_field,
+                                     split_fields)
 from tillroll.operators.sinks import export_parquet
 from tillroll.plans.item_totals import KEPT_ROWS_CTE, kept_lines
 from tillroll.session import scratch_path
@@ -352,3 +357,40 @@ def late_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line texts found more than once across landing files."""
     return duplicate_lines(_lines(spark, tables_dir))
+
+
+def _undecodable_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Lines of whole delivered files (path, content) that are no well-formed UTF-8."""
+    for batch in batches:
+        for path, content in zip(*(column.to_pylist() for column in batch.columns)):
+            data = gzip.decompress(content) if path.endswith(".gz") and content else content
+            found = [(path, i, line.removesuffix(b"\r").decode(LANDING_CHARSET)) for i, line in enumerate(data.split(b"\n"))
+                     if not line.isascii() and not _is_utf8(line)]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found)], ["path", "line_no", "text"])
+
+
+def _is_utf8(line: bytes) -> bool:
+    try:
+        line.decode("utf-8")
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def non_utf8_lines(delivered: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines that are not valid UTF-8, with the store and trading day of their file.
+
+    ``delivered`` has a row per file with its bytes, gzipped if the path says so.
+    Stores that change their encoding stop showing up here.
+    """
+    found = (delivered.select("path", "content")
+             .mapInArrow(_undecodable_lines, "path string, line_no bigint, text string")
+             .withColumn("file_name", F.regexp_replace("path", r"\.gz\z", "")))
+    return (found.join(files.select("file_name", "feed", "business_date"), "file_name", "left")
+            .select("path", "line_no", "feed", "business_date", "text"))
+
+
+def non_utf8_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable lines of all delivered files."""
+    return non_utf8_lines(read_table(spark, tables_dir, "delivered_files"), read_table(spark, tables_dir, LANDING_FILES))
