@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -255,6 +256,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             columns = wanted.values
             for label, a, n, shards in zip(*(columns.field(i).to_pylist() for i in range(4))):
                 out.append((doc, a, label, hash((doc, a)) % shards, shards, data[a:a + n + LENGTH - 1]))
+        # Equal texts side by side take little room in the shuffle, as it is compressed.
+        out.sort(key=itemgetter(2, 5))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema) if out \
             else pa.RecordBatch.from_arrays([pa.array([], t) for t in schema.types], schema=schema)
 
