@@ -305,8 +305,8 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     listed = texts.filter("doc_id is not null").mapInArrow(_list_segments, "doc_id long, label long, start int, n int, times int")
     shared = (listed.groupBy("label").agg(F.sum("times").alias("times")).filter("times > 1")
               .select("label", F.ceil(F.col("times") / SHARD_SEGMENTS).alias("shards")))
-    wanted = (listed.join(shared.hint("shuffle_hash"), "label").groupBy("doc_id")
-              .agg(F.collect_list(F.struct("label", "start", "n", "shards")).alias("wanted")))
+    wanted = frozen(listed.join(shared.hint("shuffle_hash"), "label").groupBy("doc_id")
+                    .agg(F.collect_list(F.struct("label", "start", "n", "shards")).alias("wanted")), "wanted-segments")
     cut = texts.join(wanted, "doc_id").mapInArrow(
         _cut_segments, "doc_id long, start long, label long, shard long, shards long, text binary")
     found = frozen(cut.repartition("label", "shard").sortWithinPartitions("label", "shard")

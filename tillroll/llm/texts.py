@@ -16,6 +16,8 @@ from tillroll.session import scratch_path
 BLANKS = " \t\n\x0b\f\r"
 BLANK_RUN = r"[ \t-\r]+"
 
+_REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK_BYTES = 1 << 21
 
@@ -24,11 +26,18 @@ def frozen(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared scratch folder and return it as read back.
 
     Later steps read the files, so a lost executor costs a re-read and not the
-    work that led to them.
+    work that led to them.  The shuffle files of that work are removed once it
+    is written.
     """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    before = spark.conf.get(_REMOVE_SHUFFLES)
+    spark.conf.set(_REMOVE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_REMOVE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
