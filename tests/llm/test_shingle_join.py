@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, documents
 from tillroll.llm import shingle_join
@@ -66,3 +67,19 @@ def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, [None, text, "", text, text + " more", "other"])
     assert sorted(r.doc_id for r in shingle_join.drop_similar_documents(docs).collect()) == [0, 1, 2, 5]
     assert shingle_join.drop_similar_documents(docs.limit(0)).count() == 0
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    words = [f"w{i}" for i in range(204)]  # 200 shingles of five words
+    fewer = ["x" if i in (40, 80, 120, 160) else w for i, w in enumerate(words)]  # 180 of 220, 81 percent
+    docs = documents(spark, [" ".join(x) for x in (words, fewer, words[:100])])
+    assert sorted(r.doc_id for r in shingle_join.drop_similar_documents(docs).collect()) == [0, 2]
+    assert sorted(r.doc_id for r in corpus_pipeline.near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
+def test_a_quoted_passage_does_not_chain_unrelated_texts(spark):
+    rng = random.Random(5)
+    quote = [f"q{i}" for i in range(30)]
+    texts = [" ".join([f"w{rng.randrange(10 ** 6)}" for _ in range(300)] + quote) for _ in range(60)]
+    sets = shingle_join.document_sets(documents(spark, texts), 5, 80)
+    assert shingle_join.near_sets(sets).count() == 0

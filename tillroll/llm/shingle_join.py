@@ -7,16 +7,16 @@ reaches a threshold.  Links are found without comparing all pairs:
    limits how many shingles two linked sets of about this size can differ in, and there are
    more classes than that.  So linked sets agree on a whole class, and the
    digest of a class is a token that they share.
-2. Sets that share such tokens, directly or through others, form a group.  No
-   link leads out of a group.  Passages that many documents quote do not join
-   groups, because they rarely fill a class.
-3. A group is stored as blocks of sets, each with the union of its shingles.
+2. There are spare classes, too, so linked sets share more tokens than one, and
+   each set can do without as many.  It leaves out those that most sets have,
+   which are passages that unrelated documents quote.
+3. Sets that share one of the other tokens, directly or through others, form a
+   group.  No link leads out of a group.
+4. A group is stored as blocks of sets, each with the union of its shingles.
    A set whose overlap with a block's union is too small can't link with any set in it;
    only the others are compared, shingle by shingle.
 
 Equal sets are one set throughout, so copies cost nothing beyond the first step.
-The lower the threshold, the smaller the classes and the more sets meet by
-chance: results stay exact, but below 85 percent groups of long texts grow large.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -67,9 +67,10 @@ class Classes:
     """How sets are dealt into classes, by ranges of set sizes.
 
     In each range, linked sets differ in at most ``d`` shingles, and there are d + 1 + spare
-    classes.  They agree on at least spare + 1 of them.  A class without shingles
-    says nothing, so its token is left out unless a set has more than ``spare``
-    of them: only two such sets could agree on nothing else.
+    classes.  They agree on at least spare + 1 of them.  If all sets put their tokens in
+    one order and leave out the first ``spare``, linked sets still share the last token
+    that they agree on.  Classes without shingles say nothing and come first in
+    that order, so their tokens are needed only where a set has more than ``spare`` of them.
     """
 
     def __init__(self, percent: int, largest: int = 1 << 40):
@@ -85,18 +86,21 @@ class Classes:
             spare = 0
             while d and spare < d:
                 empty = (d + 1 + spare) * math.exp(-low * percent / 100 / (d + 1 + spare))
-                if spare >= empty + 3 * empty ** 0.5:
+                if spare >= empty + 3 * empty ** 0.5 + d / 8:
                     break
                 spare += max(1, d // 64)
             self.classes.append(d + 1 + spare)
             self.spare.append(spare)
         self.classes, self.spare = np.array(self.classes), np.array(self.spare)
 
-    def tokens(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all sets and the set of each; sets near the next range are dealt as its members, too."""
+    def tokens(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The tokens of all sets, the set of each, its range, and how many of the set's tokens in that range are spare.
+
+        Sets near the next range are dealt as its members, too.
+        """
         band = np.searchsorted(self.lows, sizes, "right") - 1
         highest = np.searchsorted(self.lows, sizes * 100 // self.percent, "right") - 1  # that of the largest partner
-        found, owner = [], []
+        found, owner, ranges, spare = [], [], [], []
         for up in range(int((highest - band).max(initial=-1)) + 1):
             own, rows = band + up, np.flatnonzero((sizes > 0) & (band + up <= highest))
             if not len(rows):
@@ -116,21 +120,30 @@ class Classes:
             found.append(mixed(np.add.reduceat(mixed(hashes), start) ^ mixed(label)))
             owner.append(text[start])
             full = np.bincount(text[start], minlength=len(sizes))
+            over = np.zeros(len(sizes), np.int64)
+            over[rows] = np.maximum(full[rows] - number + self.spare[own[rows]], 0)
+            ranges.append(own[text[start]])
+            spare.append(over[text[start]])
             for i in rows[number - full[rows] > self.spare[own[rows]]]:
                 there = part[start][text[start] == i]
-                missing = np.setdiff1d(np.arange(self.classes[own[i]], dtype=np.uint64), there)
+                missing = np.setdiff1d(np.arange(self.classes[own[i]], dtype=np.uint64), there)[self.spare[own[i]]:]
                 found.append(mixed(mixed((np.uint64(own[i]) << np.uint64(48)) | missing)))
                 owner.append(np.full(len(missing), i))
+                ranges.append(np.full(len(missing), own[i]))
+                spare.append(np.zeros(len(missing), np.int64))
         if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        found, owner = np.concatenate(found), np.concatenate(owner)
-        order = np.argsort(owner, kind="stable")
-        return found[order], owner[order]
+            return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+        order = np.argsort(np.concatenate(owner), kind="stable")
+        return tuple(np.concatenate(x)[order] for x in (found, owner, ranges, spare))
+
+
+_TOKENS = pa.struct([("token", pa.int64()), ("range", pa.int16()), ("spare", pa.int32())])
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+def _lists(columns: list[np.ndarray], counts: np.ndarray) -> pa.Array:
+    fields = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _TOKENS)]
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                                    pa.array(values.view(np.int64)))
+                                    pa.StructArray.from_arrays(fields, fields=list(_TOKENS)))
 
 
 def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -148,20 +161,35 @@ def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
                 borders = np.concatenate([[0], np.cumsum(sizes)])
                 keys = mixed(sums[borders[1:]] - sums[borders[:-1]] + sizes.astype(np.uint64))
-                tokens, owner = classes.tokens(shingles, sizes)
+                tokens, owner, ranges, spare = classes.tokens(shingles, sizes)
                 new = np.zeros(chunk.n, bool)
                 for i, key in enumerate(keys.tolist()):
                     if key not in seen:
                         seen.add(key)
                         new[i] = True
-                tokens, owner = tokens[new[owner]], owner[new[owner]]
+                own = new[owner]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(chunk.first, chunk.n), pa.array(sizes.astype(np.int64)),
-                     pa.array(keys.view(np.int64)), _lists(tokens, np.bincount(owner, minlength=chunk.n))],
+                     pa.array(keys.view(np.int64)),
+                     _lists([tokens[own].view(np.int64), ranges[own], spare[own]], np.bincount(owner[own], minlength=chunk.n))],
                     ["doc_id", "n_shingles", "key", "tokens"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, key long, tokens array<long>")
+    return rows.mapInArrow(read, "doc_id long, n_shingles long, key long, "
+                           "tokens array<struct<token:long,range:short,spare:int>>")
+
+
+def near_sets(sets: DataFrame) -> DataFrame:
+    """Pairs (key, low) that connect all sets that may link, by the rarest tokens of each."""
+    tokens = sets.select("key", F.inline("tokens"))
+    common = (tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+              .filter("low <> high").select("token", "n"))
+    # Tokens of one set only come after all others in the order, so they need no place in it.
+    place = F.dense_rank().over(Window.partitionBy("key", "range").orderBy(F.desc("n"), "token"))
+    rare = frozen(tokens.join(common, "token").withColumn("place", place).filter("place > spare")
+                  .select("key", "token"), "rare-tokens")
+    first = rare.groupBy("token").agg(F.min("key").alias("low"))
+    return rare.join(first, "token").filter("key <> low").select("key", "low")
 
 
 def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -257,7 +285,7 @@ def group_links(members: DataFrame, words: int, percent: int) -> DataFrame:
     return tasks.groupBy("root", "low", "high").applyInArrow(compare, "key long, other long, n long")
 
 
-def similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
+def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents``: doc_id, n_shingles, component_id, n_links.
 
     Two documents link if their common shingles are at least ``percent`` percent
@@ -267,10 +295,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -
     Rows without a doc_id take part only as copies of others.
     """
     sets = frozen(document_sets(documents, words, percent), "sets")
-    tokens = sets.select("key", F.explode("tokens").alias("token"))
-    first = tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low <> high")
-    near = tokens.join(first.select("token", "low"), "token").filter("key <> low").select("key", "low")
-    groups = connected_components(near)
+    groups = connected_components(near_sets(sets))
 
     distinct = frozen(sets.filter("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
@@ -290,7 +315,7 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -
                     F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
-def drop_similar_documents(documents: DataFrame, words: int = 5, percent: int = 85) -> DataFrame:
+def drop_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without those that have a smaller doc_id in their component; all columns stay."""
     similar = similar_documents(documents, words, percent)
     dropped = similar.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
