@@ -33,9 +33,12 @@ WINDOW = 20
 #: Bits a character above which a window counts as random, by the class of the string.
 HEX_CLASS, HEX_BITS = r"^[0-9a-fA-F]+$", 3.0
 MIXED_CLASS, MIXED_BITS = r"(?=.*[0-9])(?=.*[A-Za-z])", 3.75
-#: Random-looking strings that are no secrets: UUIDs, checksums that name their algorithm, paths.
+#: A segment of a path that reads as words and short numbers: site-packages, python3, __init__, 2024.
+_WORD = r"(?:(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,3}+|[A-Z]++[0-9]{0,3}+|[a-z][0-9]{0,3}+|[0-9]{1,8}+)"
+_SEGMENT = rf"[_-]*+(?:{_WORD}(?:[_-]++{_WORD})*+[_-]*+)?"
+#: Random-looking strings that are no secrets: UUIDs, checksums that name their algorithm, paths of words only.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(md5|sha1|sha256|sha384|sha512)[-_]",
-           r"^/?([a-z]+/){2,}")
+           rf"^/?([a-z]++/){{2}}({_SEGMENT}/)*+{_SEGMENT}$")
 #: Long strings are scanned in pieces that overlap by a window, so that no window is missed.
 _PIECE = 256
 
