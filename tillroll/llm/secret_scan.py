@@ -133,12 +133,13 @@ def secret_spans(text: Column, allowed: tuple[str, ...] = ALLOWED) -> Column:
     """All secrets of a text, by start and then kind; ends are exclusive, positions count code points.
 
     ``kind`` is an index into :data:`KINDS`.  Strings found by their entropy
-    are added only where no pattern has matched.  A null text has none.
+    are left out only where one match of a pattern covers them; others may overlap
+    with matches.  A null text has none.
     """
     text = F.coalesce(text, F.lit(""))
     return let(_base_spans(text), lambda base: F.array_sort(F.concat(base, F.filter(
         _entropy_spans(text, allowed),
-        lambda e: ~F.exists(base, lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"]))))))
+        lambda e: ~F.exists(base, lambda b: (b["start"] <= e["start"]) & (e["end"] <= b["end"]))))))
 
 
 def _listed(spans: Column) -> Column:
