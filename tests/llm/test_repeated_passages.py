@@ -3,6 +3,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.llm.rows import ODD_TEXTS, documents
@@ -68,3 +69,17 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = documents(spark, [" ".join(map(str, range(60)))])
     assert {r.n_removed for r in repeats.remove_repeats(docs.union(docs)).collect()} == {0}
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_strings_of_one_label_are_merged_by_many_tasks(spark):
+    texts = [(doc, 7, 1, bytearray(f"{doc % 500:064d}".encode() * 2)) for doc in range(1000)]  # each stands in two documents
+    left = spark.createDataFrame(texts, "doc_id long, start long, label long, text binary")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = repeats.merged_spans(left).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    second = {(doc, 7 + i, 107 + i) for doc in range(500, 1000) for i in range(29)}
+    assert second <= {(r.doc_id, r.start, r.stop) for r in rows}
+    assert len({r.task for r in rows}) > 1

@@ -10,8 +10,9 @@ the segments with such labels are all that is searched.  They are dealt by label
 about a megabyte.  Each shard gets a suffix array (prefix doubling after
 Larsson and Sadakane) and the common prefixes of its neighbours (Kasai), which
 show the equal strings; all but the earliest are repeats.  A label with very many
-segments is spread over several shards, and what they don't find repeated is
-merged by binary search in sorted strings.
+segments is spread over several shards.  The strings that these don't find repeated are
+dealt anew, each by a digest of all its bytes, so equal ones meet and no label is
+too large for a task.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.texts import chunks, frozen, prefix_sums, repeat_ranges, span_hashes
@@ -267,32 +268,27 @@ def _search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _found(g["doc_id"], g["start"], g["label"], g["text"], g["shards"] > 1)
 
 
-def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of strings left over by several shards, find those that another has earlier."""
-    for g in _groups(batches, ["label"], 1):
-        by = np.lexsort((g["start"], g["doc_id"]))
-        doc, start, texts = g["doc_id"][by], g["start"][by], [g["text"][i] for i in by]
-        n = np.array([len(t) - LENGTH + 1 for t in texts])
-        owner = np.repeat(np.arange(len(texts)), n)
-        place = repeat_ranges(np.zeros(len(n), np.int64), n)
-        known = np.zeros(0, f"S{LENGTH}")
-        repeated = np.zeros(len(owner), bool)
-        done = 0
-        # Rows come in corpus order, so whatever is known already starts earlier.
-        for i, text in enumerate(texts):
-            strings = np.ndarray(n[i], f"S{LENGTH}", text, strides=(1,)).copy()
-            at = np.searchsorted(known, strings)
-            hit = at < len(known)
-            hit[hit] = known[at[hit]] == strings[hit]
-            same_row = i and doc[i] == doc[i - 1] and start[i] == start[i - 1]
-            repeated[done:done + n[i]] = hit & (not same_row)
-            new = np.unique(strings[~hit], return_index=True)[0]
-            known = np.insert(known, np.searchsorted(known, new), new)
-            done += n[i]
-        a, b = _runs(repeated, owner)
-        begin = start[owner[a]] + place[a]
-        yield pa.RecordBatch.from_arrays([pa.array(doc[owner[a]]), pa.array(begin), pa.array(begin + (b - a) + LENGTH - 1)],
-                                         ["doc_id", "start", "stop"])
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every string of the texts with its 128-bit digest, as two numbers."""
+    for batch in batches:
+        for part in (batch.slice(at, 1024) for at in range(0, len(batch), 1024)):
+            doc, start = (part.column(i).to_numpy() for i in range(2))
+            texts = part.column(2).to_pylist()
+            n = np.array([len(t) - LENGTH + 1 for t in texts])
+            digests = b"".join(hashlib.blake2b(t[i:i + LENGTH], digest_size=16).digest()
+                               for t in texts for i in range(len(t) - LENGTH + 1))
+            high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(doc, n)), pa.array(repeat_ranges(start, n)), pa.array(high),
+                                              pa.array(low)], ["doc_id", "start", "high", "low"])
+
+
+def merged_spans(left: DataFrame) -> DataFrame:
+    """Of strings left over by several shards (doc_id, start, text), those that another has earlier."""
+    strings = left.select("doc_id", "start", "text").mapInArrow(_digests, "doc_id long, start long, high long, low long")
+    # A row that stands in the table twice has equal ranks, so it is no repeat of itself.
+    place = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "start"))
+    return (strings.withColumn("place", place).filter("place > 1")
+            .select("doc_id", "start", (F.col("start") + LENGTH).alias("stop")))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -311,8 +307,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         _cut_segments, "doc_id long, start long, label long, shard long, shards long, text binary")
     found = frozen(cut.repartition("label", "shard").sortWithinPartitions("label", "shard")
                    .mapInArrow(_search_shards, _FOUND), "repeats")
-    merged = (found.filter("text is not null").select("label", "doc_id", "start", "text")
-              .repartition("label").sortWithinPartitions("label").mapInArrow(_merge_shards, "doc_id long, start long, stop long"))
+    merged = merged_spans(found.filter("text is not null"))
     return found.filter("text is null").select("doc_id", "start", "stop").union(merged)
 
 
