@@ -38,6 +38,13 @@ def test_limits_follow_the_source(spark):
     assert kept == set(range(600))
 
 
+def test_many_bad_documents_do_not_lift_the_limits(spark):
+    prose, junk = (" ".join(f"w{i}{c}" for i in range(80)) for c in ("", "#$|"))  # made-up junk
+    rows = [(i, junk if i % 5 < 2 else prose, "en", "web", 1) for i in range(500)]
+    kept = {r.doc_id for r in quality_rules.document_verdicts(spark.createDataFrame(rows, SCHEMA)).filter("kept").collect()}
+    assert kept == {i for i in range(500) if i % 5 >= 2}
+
+
 def test_stage_keeps_columns_and_takes_empty_tables(spark):
     docs = documents(spark, [" ".join(map(str, range(90))), "too short", None]).selectExpr(
         "*", "1 as kept", "2 as counts", "3 as limits", "4 as document")

@@ -16,7 +16,8 @@ from tillroll.sources.tables import read_table
 
 #: Rates judged by adaptive limits, with the slack that a limit always leaves above the median.
 RATES = {"symbols": 0.3, "dup_lines": 0.4, "repeats": 0.3, "word_length": 4.0}
-#: A limit lies this many interquartile ranges above the median, plus the slack.
+#: A limit lies this many interquartile ranges above the median, plus the slack.  The range is twice
+#: its lower half: bad documents have high rates, so many of them would widen the upper half.
 SPREAD = 6.0
 #: Pairs with fewer documents use the merged sketches of their language.
 LEAST_DOCUMENTS = 200
@@ -93,8 +94,8 @@ def limits(measured: DataFrame) -> DataFrame:
 
     def limit(rate: str) -> Column:
         sketch = F.when(F.col("pair.n") >= LEAST_DOCUMENTS, F.col(f"pair.{rate}")).otherwise(F.col(f"language.{rate}"))
-        return let(F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, (0.25, 0.5, 0.75)))),
-                   lambda q: q[1] + SPREAD * (q[2] - q[0]) + RATES[rate])
+        return let(F.kll_sketch_get_quantile_double(sketch, F.array(*map(F.lit, (0.25, 0.5)))),
+                   lambda q: q[1] + SPREAD * 2 * (q[1] - q[0]) + RATES[rate])
 
     return (pairs.alias("pair").join(languages.alias("language"), "lang")
             .select("lang", "pair.source", F.struct(*(limit(r).alias(r) for r in RATES)).alias("limits")))
