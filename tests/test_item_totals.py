@@ -128,6 +128,33 @@ def test_reads_files_with_latin1_crlf_gzip_and_header_only(spark, tmp_folder):
     assert HEADER not in texts
 
 
+@pytest.mark.parametrize("opener", [open, gzip.open])
+def test_first_line_is_the_header_and_only_lf_ends_lines(spark, tmp_folder, opener):
+    # Made-up files: a blank header, a header of spaces, a CR inside a line, a line of spaces, no lines at all.
+    deliveries = ["\n1,71053,A,6,d,1,5,UK\n2,71053,B,6,d,2,5,UK\n", "  \n3,71053,C\rD,6,d,4,5,UK\r\n\r\n\n", f"{HEADER}\n   ", "", "\n"]
+    for i, text in enumerate(deliveries):
+        with opener(os.path.join(tmp_folder, f"{i}.csv" + (".gz" if opener is gzip.open else "")), "wb") as f:
+            f.write(text.encode())
+    lines = read_landing_files(spark, os.path.join(tmp_folder, "*.csv*"))
+    assert sorted(r.text for r in lines.collect()) == ["   ", "1,71053,A,6,d,1,5,UK", "2,71053,B,6,d,2,5,UK", "3,71053,C\rD,6,d,4,5,UK"]
+    assert totals_of(it.item_totals_frame(lines.where("text <> '   '"))) == {"71053": 7.0}
+    with pytest.raises(Exception, match="has no field 1"):
+        it.item_totals_frame(lines).collect()
+
+
+def test_large_files_are_split_without_losing_lines(spark, tmp_folder):
+    with open(os.path.join(tmp_folder, "a.csv"), "w") as f:
+        f.write(HEADER + "\n" + "".join(f"{i},71053,A,6,d,1,5,UK\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        lines = read_landing_files(spark, os.path.join(tmp_folder, "a.csv"))
+        assert lines.rdd.getNumPartitions() > 4
+        assert sorted(int(r.text.split(",")[0]) for r in lines.collect()) == list(range(5000))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_all_256_bytes_survive(spark, tmp_folder):
     # A made-up line holding every byte except the line ends and the separator.
     body = bytes(b for b in range(256) if b not in (10, 13, 44))

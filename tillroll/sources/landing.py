@@ -2,12 +2,10 @@
 
 Two ways in, one shape out.
 
-* :func:`read_landing_files` reads the delivered files themselves.  It uses
-  Spark's CSV reader as a line reader: one string column, no quoting, and a
-  separator character (U+0100) that cannot occur in ISO-8859-1 text, so every
-  line stays whole.  Unlike the plain text reader, the CSV reader honours the
-  charset, skips each file's header (per file, across splits), reads gzip and
-  splits large uncompressed files between tasks.
+* :func:`read_landing_files` reads the delivered files themselves, plain or
+  gzipped, with Spark's text reader.  Only LF ends a line, whatever else a line
+  holds, and the first line of a file is its header, even a blank one.  Large
+  plain files are split between tasks; the task that reads a file's beginning drops its header.
 * :func:`data_lines` works on a line table ``(file_name, line_no, line)``
   with the raw bytes of every physical line, as the landing load keeps it.
 
@@ -20,13 +18,16 @@ reads ASCII fields; :func:`read_landing_file_stream` is the streaming reader.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import LANDING_CHARSET
 
-# Separator handed to the CSV reader; U+0100 is outside ISO-8859-1, so no line contains it.
-_NO_SEPARATOR = "Ā"
+_TEXT_OPTIONS = {"lineSep": "\n"}
 
 
 def require_files(spark: SparkSession, paths: str | list[str]) -> None:
@@ -48,31 +49,37 @@ def require_files(spark: SparkSession, paths: str | list[str]) -> None:
         raise FileNotFoundError(f"no landing file matches {paths}")
 
 
+def _without_headers(files: DataFrame, charset: str) -> DataFrame:
+    """Data lines of what the text reader gives: the first line of each file skipped, the rest decoded."""
+    def drop_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None  # file and block of the line read last
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            file, block = batch.column("file_name"), batch.column("block")
+            new = pc.or_(pc.not_equal(file[1:], file[:-1]), pc.not_equal(block[1:], block[:-1])).to_pylist()
+            first = [i for i, starts in enumerate([before != (file[0], block[0]), *new]) if starts]
+            before = file[-1], block[-1]
+            headers = {i for i in first if block[i].as_py() == 0}
+            if headers:
+                batch = batch.filter(pa.array([i not in headers for i in range(batch.num_rows)]))
+            yield batch.select(["file_name", "line"])
+
+    lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                         F.col("value").cast("binary").alias("line"))
+    data = lines.mapInArrow(drop_headers, "file_name string, line binary").where(has_text())
+    return data.select("file_name", F.lit(None).cast("bigint").alias("line_no"), F.decode(line_bytes(), charset).alias("text"))
+
+
 def read_landing_files(spark: SparkSession, path: str | list[str],
                        charset: str = LANDING_CHARSET) -> DataFrame:
     """Data lines of delivered text files (globs and compressed files allowed).
 
-    Raises ``FileNotFoundError`` when the location holds no file.  Lines that
-    are blank or white space only are skipped by the reader.
+    Raises ``FileNotFoundError`` when the location holds no file.
     """
     paths = [path] if isinstance(path, str) else list(path)
     require_files(spark, paths)
-    df = (spark.read.format("csv")
-          .schema("text STRING")
-          .option("header", "true")
-          .option("enforceSchema", "true")
-          .option("encoding", charset)
-          .option("sep", _NO_SEPARATOR)
-          .option("quote", "")
-          .option("escape", "")
-          .option("nullValue", None)
-          .option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false")
-          .option("mode", "PERMISSIVE")
-          .load(paths))
-    return df.select(F.col("_metadata.file_path").alias("file_name"),
-                     F.lit(None).cast("bigint").alias("line_no"),
-                     F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return _without_headers(spark.read.format("text").options(**_TEXT_OPTIONS).load(paths), charset)
 
 
 _CR = bytearray(b"\r")
@@ -84,10 +91,15 @@ def line_bytes(line: str = "line") -> F.Column:
     return F.when(F.substring(b, -1, 1) == F.lit(_CR), F.substring(b, F.lit(1), F.length(b) - 1)).otherwise(b)
 
 
-def is_data_line(line_no: str = "line_no", line: str = "line") -> F.Column:
-    """After the header, and not empty once one final CR is removed (checked on the bytes)."""
+def has_text(line: str = "line") -> F.Column:
+    """Whether a raw line is not empty once one final CR is removed (checked on the bytes)."""
     b = F.col(line)
-    return (F.col(line_no) > 0) & ((F.length(b) > 1) | ((F.length(b) == 1) & (b != F.lit(_CR))))
+    return (F.length(b) > 1) | ((F.length(b) == 1) & (b != F.lit(_CR)))
+
+
+def is_data_line(line_no: str = "line_no", line: str = "line") -> F.Column:
+    """After the header, and not empty."""
+    return (F.col(line_no) > 0) & has_text(line)
 
 
 def read_landing_file_stream(spark: SparkSession, folder: str, charset: str = LANDING_CHARSET,
@@ -97,21 +109,9 @@ def read_landing_file_stream(spark: SparkSession, folder: str, charset: str = LA
     Same reading rules as :func:`read_landing_files`; new files are picked up
     once, oldest first, at most ``files_per_batch`` per micro-batch.
     """
-    df = (spark.readStream.format("csv")
-          .schema("text STRING")
-          .option("header", "true")
-          .option("enforceSchema", "true")
-          .option("encoding", charset)
-          .option("sep", _NO_SEPARATOR)
-          .option("quote", "")
-          .option("escape", "")
-          .option("ignoreLeadingWhiteSpace", "false")
-          .option("ignoreTrailingWhiteSpace", "false")
-          .option("maxFilesPerTrigger", files_per_batch)
-          .load(folder))
-    return df.select(F.col("_metadata.file_path").alias("file_name"),
-                     F.lit(None).cast("bigint").alias("line_no"),
-                     F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    files = (spark.readStream.format("text").options(**_TEXT_OPTIONS)
+             .option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return _without_headers(files, charset)
 
 
 def data_lines(lines: DataFrame, charset: str = LANDING_CHARSET) -> DataFrame:
