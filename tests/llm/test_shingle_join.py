@@ -18,7 +18,7 @@ def plain_set(text, k):
 
 def plain_join(texts, k, percent):
     sets = {i: plain_set(t, k) for i, t in texts.items()}
-    root, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
+    root = {i: i for i in sets}
 
     def find(i):
         while root[i] != i:
@@ -27,11 +27,9 @@ def plain_join(texts, k, percent):
 
     for a, b in combinations(sets, 2):
         if sets[a] and sets[b] and len(sets[a] & sets[b]) * 100 >= len(sets[a] | sets[b]) * percent:
-            links[a] += 1
-            links[b] += 1
             low, high = sorted((find(a), find(b)))
             root[high] = low
-    return {i: (len(sets[i]), find(i), links[i]) for i in sets}
+    return {i: (len(sets[i]), find(i)) for i in sets}
 
 
 def near_copies(seed, words=60, copies=40):
@@ -48,10 +46,11 @@ def near_copies(seed, words=60, copies=40):
     return texts
 
 
-@pytest.mark.parametrize(("k", "percent", "block"), [(3, 90, 1024), (5, 80, 3)])
-def test_matches_all_pairs(spark, monkeypatch, k, percent, block):
+@pytest.mark.parametrize(("k", "percent", "block", "representatives"), [(3, 90, 1024, 8), (5, 80, 3, 1), (3, 75, 2, 1)])
+def test_matches_all_pairs(spark, monkeypatch, k, percent, block, representatives):
     monkeypatch.setattr(shingle_join, "BLOCK", block)  # small blocks, so that groups are split
-    docs = documents(spark, near_copies(k)).selectExpr("*", "1 as key", "2 as root")
+    monkeypatch.setattr(shingle_join, "REPRESENTATIVES", representatives)
+    docs = documents(spark, near_copies(k)).selectExpr("*", "1 as key", "2 as root", "3 as dropped_id")
     got = {r.doc_id: tuple(r)[1:] for r in shingle_join.similar_documents(docs, k, percent).collect()}
     assert got == plain_join({r.doc_id: r.text for r in docs.collect()}, k, percent)
 
@@ -82,4 +81,30 @@ def test_a_quoted_passage_does_not_chain_unrelated_texts(spark):
     quote = [f"q{i}" for i in range(30)]
     texts = [" ".join([f"w{rng.randrange(10 ** 6)}" for _ in range(300)] + quote) for _ in range(60)]
     sets = shingle_join.document_sets(documents(spark, texts), 5, 80)
-    assert shingle_join.near_sets(sets).count() == 0
+    assert shingle_join.near_sets(shingle_join.rare_tokens(sets)).count() == 0
+
+
+def test_long_patterned_words_are_told_apart(spark):
+    pattern = "a"  # Thue-Morse: a word and its mirror have equal polynomial sums modulo powers of two
+    for _ in range(11):
+        pattern += pattern.translate(str.maketrans("ab", "ba"))
+    docs = documents(spark, [pattern, pattern.translate(str.maketrans("ab", "ba"))])
+    assert [r.component_id for r in shingle_join.similar_documents(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_repeated_rows_and_colliding_columns(spark):
+    text = " ".join(map(str, range(50)))
+    docs = documents(spark, [text, text + " more", "other"]).selectExpr("*", "7 as dropped_id", "8 as component_id")
+    kept = shingle_join.drop_similar_documents(docs.union(docs)).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 0, 2, 2] and kept[0].dropped_id == 7
+
+
+def test_work_in_a_group_of_near_copies_grows_with_its_size(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 32)
+    for n in (100, 300):
+        rng = random.Random(n)
+        texts = [" ".join(f"x{rng.random()}" if rng.random() < .005 else f"w{i}" for i in range(200)) for _ in range(n)]
+        docs = documents(spark, texts)
+        sets = shingle_join.document_sets(docs, 3, 90)
+        assert shingle_join.near_sets(shingle_join.rare_tokens(sets)).count() < 2 * n
+        assert shingle_join.similar_documents(docs, 3, 90).select("component_id").distinct().count() < 3

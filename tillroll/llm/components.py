@@ -9,22 +9,26 @@ from tillroll.llm.texts import frozen
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``root``, the smallest node it is connected with; ``edges`` has two columns of longs.
+    """``node`` and ``root`` for every node that has an edge; connected nodes have the same root.
 
-    Every node takes the smallest root among its neighbours and then its root's
-    root, until nothing changes.  The second step halves the way to go, so
-    long chains need few passes.  Each pass is written out, so none depends on the ones
-    before it.
+    ``edges`` has two columns of longs, which should be spread like hashes.
+    Each pass labels every node with the smallest of itself and its neighbours,
+    puts labels in place of nodes and drops the edges that have become loops or
+    repeat others, so the graph shrinks fast: a star is gone after two passes.
+    Each pass is written out, so none depends on the ones before it.
     """
-    a, b = edges.columns
-    both = frozen(edges.union(edges.select(b, a)).toDF("node", "other").filter("node <> other").distinct(), "links")
-    roots = frozen(both.groupBy("node").agg(F.least("node", F.min("other")).alias("root")), "roots")
-    while True:
-        seen = roots.select(F.col("node").alias("other"), F.col("root").alias("near"))
-        nearest = both.join(seen, "other").groupBy("node").agg(F.min("near").alias("near"))
-        jump = roots.select(F.col("node").alias("root"), F.col("root").alias("beyond"))
-        passed = frozen(roots.join(nearest, "node").join(jump, "root").select(
-            "node", F.least("root", "near", "beyond").alias("root"), F.col("root").alias("before")), "roots")
-        roots = passed.select("node", "root")
-        if passed.filter("root <> before").isEmpty():
-            return roots
+    def simple(a: F.Column, b: F.Column, of: DataFrame) -> DataFrame:
+        return frozen(of.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).filter("a <> b").distinct(), "links")
+
+    left = simple(*map(F.col, edges.columns), edges)
+    passes = []
+    while not passes or not left.isEmpty():
+        both = left.union(left.select("b", "a")).groupBy("a").agg(F.min("b").alias("near"))
+        labels = frozen(both.select(F.col("a").alias("node"), F.least("a", "near").alias("root")), "labels")
+        passes.append(labels)
+        left = simple(F.col("root_a"), F.col("root_b"), left.join(labels.toDF("a", "root_a"), "a").join(labels.toDF("b", "root_b"), "b"))
+    roots = passes.pop()
+    while passes:
+        later = roots.toDF("root", "last")
+        roots = passes.pop().join(later, "root", "left").select("node", F.coalesce("last", "root").alias("root"))
+    return frozen(roots, "roots")

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.texts import (Chunk, chunks, distinct, frozen, lower_ascii, prefix_sums, repeat_ranges,
-                                span_hashes, word_spans)
+from tillroll.llm.texts import (Chunk, chunks, distinct, frozen, lower_ascii, repeat_ranges, word_hashes,
+                                word_spans)
 from tillroll.sources.tables import read_table
 
 SEQUENCE = 4096
@@ -99,7 +99,7 @@ class WordTokens:
         first = np.searchsorted(starts, chunk.offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(chunk.n, np.int64)
-        keys, where, back = np.unique(span_hashes(prefix_sums(data), starts, ends), return_index=True, return_inverse=True)
+        keys, where, back = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
         # If this chunk's words don't fit beside the known ones, start over with just them.
         if len(self.keys) + len(keys) > self.most:
             self._forget()

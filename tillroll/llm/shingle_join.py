@@ -3,25 +3,26 @@
 Two documents link if the Jaccard similarity of their sets of word shingles
 reaches a threshold.  Links are found without comparing all pairs:
 
-1. A set is dealt into classes by the hash of its shingles.  The threshold
-   limits how many shingles two linked sets of about this size can differ in, and there are
-   more classes than that.  So linked sets agree on a whole class, and the
-   digest of a class is a token that they share.
-2. There are spare classes, too, so linked sets share more tokens than one, and
-   each set can do without as many.  It leaves out those that most sets have,
-   which are passages that unrelated documents quote.
+1. In an order that all sets have in common, two sets that link share some of their
+   first shingles.  Those are a set's tokens.
+2. A set gives a few more tokens than it needs, so it can leave out as many:
+   those that most sets have, which are passages that unrelated documents quote.
 3. Sets that share one of the other tokens, directly or through others, form a
    group.  No link leads out of a group.
-4. A group is stored as blocks of sets, each with the union of its shingles.
-   A set whose overlap with a block's union is too small can't link with any set in it;
-   only the others are compared, shingle by shingle.
-
-Equal sets are one set throughout, so copies cost nothing beyond the first step.
+4. A group is stored in blocks.  All sets of a block are compared with each other
+   and with a few representatives of the group, which connects copies of one text
+   whatever their number.
+5. Sets of different blocks that are not connected by now are compared only if
+   they can link: the union of each block's tokens is stored, and a set goes to
+   the blocks whose union has one of its tokens from a larger family.
+   The smaller family moves, so the bulk of a group stays where it is.
+
+Within a task, a set is opened only if enough of its shingles are in the union of
+the others'.  Equal sets are one set throughout, so copies cost nothing beyond the first step.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,12 +31,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.texts import Chunk, chunks, frozen, lower_ascii, mixed, prefix_sums, span_hashes, word_spans
+from tillroll.llm.texts import Chunk, chunks, frozen, lower_ascii, mixed, repeat_ranges, word_hashes, word_spans
 from tillroll.sources.tables import read_table
 
-#: Sets in a block of a group; two blocks are compared in one task.
-BLOCK = 1024
-_GROWTH = 1.25
+#: Sets in a block of a group; a task compares the sets of a block, or of two.
+BLOCK = 2048
+#: Sets of a group that meet all its blocks.
+REPRESENTATIVES = 8
 
 
 def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +47,7 @@ def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
     shingle of all its words; one without words has none.
     """
     starts, ends, first = word_spans(chunk)
-    word = span_hashes(prefix_sums(lower_ascii(chunk.data)), starts, ends)
+    word = word_hashes(lower_ascii(chunk.data), starts, ends)
     n = np.diff(first)
     count = np.where(n > 0, np.maximum(n - words + 1, 1), 0)
     text = np.repeat(np.arange(chunk.n), count)
@@ -63,96 +65,29 @@ def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[fresh], np.bincount(text[fresh], minlength=chunk.n)
 
 
-class Classes:
-    """How sets are dealt into classes, by ranges of set sizes.
+def spare_tokens(sizes: np.ndarray) -> np.ndarray:
+    """How many of its tokens a set may leave out."""
+    return sizes // 8
 
-    In each range, linked sets differ in at most ``d`` shingles, and there are d + 1 + spare
-    classes.  They agree on at least spare + 1 of them.  If all sets put their tokens in
-    one order and leave out the first ``spare``, linked sets still share the last token
-    that they agree on.  Classes without shingles say nothing and come first in
-    that order, so their tokens are needed only where a set has more than ``spare`` of them.
-    """
 
-    def __init__(self, percent: int, largest: int = 1 << 40):
-        if not 70 <= percent <= 100:
-            raise ValueError("the threshold must be from 70 to 100 percent")
-        lows = [1]
-        while lows[-1] < largest:
-            lows.append(max(lows[-1] + 1, math.ceil(lows[-1] * _GROWTH)))
-        self.percent, self.lows = percent, np.array(lows)
-        self.classes, self.spare = [], []
-        for low, high in zip(lows, [*(x - 1 for x in lows[1:]), largest]):
-            d = 2 * high * (100 - percent) // (100 + percent)
-            spare = 0
-            while d and spare < d:
-                empty = (d + 1 + spare) * math.exp(-low * percent / 100 / (d + 1 + spare))
-                if spare >= empty + 3 * empty ** 0.5 + d / 8:
-                    break
-                spare += max(1, d // 64)
-            self.classes.append(d + 1 + spare)
-            self.spare.append(spare)
-        self.classes, self.spare = np.array(self.classes), np.array(self.spare)
-
-    def tokens(self, shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The tokens of all sets, the set of each, its range, and how many of the set's tokens in that range are spare.
-
-        Sets near the next range are dealt as its members, too.
-        """
-        band = np.searchsorted(self.lows, sizes, "right") - 1
-        highest = np.searchsorted(self.lows, sizes * 100 // self.percent, "right") - 1  # that of the largest partner
-        found, owner, ranges, spare = [], [], [], []
-        for up in range(int((highest - band).max(initial=-1)) + 1):
-            own, rows = band + up, np.flatnonzero((sizes > 0) & (band + up <= highest))
-            if not len(rows):
-                continue
-            chosen = np.zeros(len(sizes), bool)
-            chosen[rows] = True
-            text = np.repeat(np.arange(len(sizes)), sizes)
-            of = chosen[text]
-            text, hashes = text[of], shingles[of]
-            number = self.classes[own[rows]]
-            slot = np.zeros(len(sizes), np.int64)
-            slot[rows] = np.cumsum(number) - number
-            # In order of hash, so a class is a run.
-            part = (hashes >> np.uint64(32)) * self.classes[own[text]].astype(np.uint64) >> np.uint64(32)
-            start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (text[1:] != text[:-1])))
-            label = (own[text[start]].astype(np.uint64) << np.uint64(48)) | part[start]
-            found.append(mixed(np.add.reduceat(mixed(hashes), start) ^ mixed(label)))
-            owner.append(text[start])
-            full = np.bincount(text[start], minlength=len(sizes))
-            over = np.zeros(len(sizes), np.int64)
-            over[rows] = np.maximum(full[rows] - number + self.spare[own[rows]], 0)
-            ranges.append(own[text[start]])
-            spare.append(over[text[start]])
-            for i in rows[number - full[rows] > self.spare[own[rows]]]:
-                there = part[start][text[start] == i]
-                missing = np.setdiff1d(np.arange(self.classes[own[i]], dtype=np.uint64), there)[self.spare[own[i]]:]
-                found.append(mixed(mixed((np.uint64(own[i]) << np.uint64(48)) | missing)))
-                owner.append(np.full(len(missing), i))
-                ranges.append(np.full(len(missing), own[i]))
-                spare.append(np.zeros(len(missing), np.int64))
-        if not found:
-            return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
-        order = np.argsort(np.concatenate(owner), kind="stable")
-        return tuple(np.concatenate(x)[order] for x in (found, owner, ranges, spare))
-
-
-_TOKENS = pa.struct([("token", pa.int64()), ("range", pa.int16()), ("spare", pa.int32())])
-
-
-def _lists(columns: list[np.ndarray], counts: np.ndarray) -> pa.Array:
-    fields = [pa.array(c.astype(f.type.to_pandas_dtype())) for c, f in zip(columns, _TOKENS)]
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                                    pa.StructArray.from_arrays(fields, fields=list(_TOKENS)))
+def token_counts(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its first shingles a set gives as tokens.
+
+    A set of n shingles has ``least`` in common with any that it links with, so
+    the first n - least + 1 of both hold a common one, and k more hold k more.
+    The partner may leave out more than this set does, as it may be larger.
+    """
+    if not 70 <= percent <= 100:
+        raise ValueError("the threshold must be from 70 to 100 percent")
+    least = -(-sizes * percent // 100)
+    return np.where(sizes > 0, sizes - least + 1 + spare_tokens(sizes * 100 // percent), 0)
 
 
 def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, ``key`` (equal for equal sets) and the tokens of each document.
+    """doc_id, n_shingles, ``key`` (equal for equal sets), ``spare`` and the tokens of each document.
 
     A task gives the tokens of equal sets only once.
     """
-    classes = Classes(percent)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -161,35 +96,43 @@ def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
                 sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
                 borders = np.concatenate([[0], np.cumsum(sizes)])
                 keys = mixed(sums[borders[1:]] - sums[borders[:-1]] + sizes.astype(np.uint64))
-                tokens, owner, ranges, spare = classes.tokens(shingles, sizes)
-                new = np.zeros(chunk.n, bool)
+                count = token_counts(sizes, percent)
                 for i, key in enumerate(keys.tolist()):
-                    if key not in seen:
-                        seen.add(key)
-                        new[i] = True
-                own = new[owner]
+                    if key in seen:
+                        count[i] = 0
+                    seen.add(key)
+                tokens = shingles[repeat_ranges(borders[:-1], count)].view(np.int64)
+                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(count)]), pa.int32()), pa.array(tokens))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(chunk.first, chunk.n), pa.array(sizes.astype(np.int64)),
-                     pa.array(keys.view(np.int64)),
-                     _lists([tokens[own].view(np.int64), ranges[own], spare[own]], np.bincount(owner[own], minlength=chunk.n))],
-                    ["doc_id", "n_shingles", "key", "tokens"])
+                    [batch.column(0).slice(chunk.first, chunk.n), pa.array(sizes.astype(np.int64)), pa.array(keys.view(np.int64)),
+                     pa.array(spare_tokens(sizes).astype(np.int32)), lists], ["doc_id", "n_shingles", "key", "spare", "tokens"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(read, "doc_id long, n_shingles long, key long, "
-                           "tokens array<struct<token:long,range:short,spare:int>>")
+    return rows.mapInArrow(read, "doc_id long, n_shingles long, key long, spare int, tokens array<long>")
 
 
-def near_sets(sets: DataFrame) -> DataFrame:
-    """Pairs (key, low) that connect all sets that may link, by the rarest tokens of each."""
-    tokens = sets.select("key", F.inline("tokens"))
-    common = (tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
-              .filter("low <> high").select("token", "n"))
+def rare_tokens(sets: DataFrame) -> DataFrame:
+    """``key`` and ``token`` for the tokens that sets share, without the most common ones of each set."""
+    tokens = sets.select("key", "spare", F.explode("tokens").alias("token"))
+    common = frozen(tokens.groupBy("token").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("n"))
+                    .filter("low <> high").select("token", "n"), "shared-tokens")
     # Tokens of one set only come after all others in the order, so they need no place in it.
-    place = F.dense_rank().over(Window.partitionBy("key", "range").orderBy(F.desc("n"), "token"))
-    rare = frozen(tokens.join(common, "token").withColumn("place", place).filter("place > spare")
-                  .select("key", "token"), "rare-tokens")
+    place = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("n"), "token"))
+    return tokens.join(common, "token").withColumn("place", place).filter("place > spare").select("key", "token").distinct()
+
+
+def near_sets(rare: DataFrame) -> DataFrame:
+    """Pairs (key, low) that connect all sets that share a token of ``rare``.
+
+    A set is tied to one neighbour, and that one to the set's others, which are few and
+    the same for many sets.
+    """
     first = rare.groupBy("token").agg(F.min("key").alias("low"))
-    return rare.join(first, "token").filter("key <> low").select("key", "low")
+    lows = rare.join(first, "token").groupBy("key").agg(F.collect_set("low").alias("lows"))
+    nearest = F.array_min("lows")
+    return (lows.select(F.explode(F.array_union(F.array(F.struct("key", nearest.alias("low"))),
+                                                F.transform("lows", lambda x: F.struct(nearest.alias("key"), x.alias("low")))))
+                        .alias("pair")).select("pair.key", "pair.low").filter("key <> low").distinct())
 
 
 def _linked(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -248,78 +191,98 @@ def _forest(links: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def group_links(members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between the sets of each group: rows (key, other, n) where n counts the documents that key links with.
+def compare_sets(tasks: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (key, other) between the sets of each task, as a forest that connects the same sets.
 
-    ``members`` has ``root`` (the group), ``key``, ``copies`` and ``text``.
-    Links are returned as a forest that connects the same sets; a row whose
-    other is null carries a count only.
+    ``tasks`` has ``root``, ``block`` and ``part``, which name a task, and ``key``, ``doc_id`` and ``visits`` of
+    its sets.  Without visiting sets all are compared with each other, else the visiting ones with the rest.
     """
-    sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
-    tasks = (members.join(sizes, "root").withColumn("block", block)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("root", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "key", "copies", "text"))
-
     def compare(table: pa.Table) -> pa.Table:
-        low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        block, keys, copies = (table[c].to_numpy() for c in ("block", "key", "copies"))
-        sets = []
+        keys, visits = table["key"].to_numpy(), table["visits"].to_numpy()
+        sets: list[np.ndarray] = []
         for chunk in chunks(table["text"].combine_chunks()):
             shingles, n = shingle_sets(chunk, words)
             sets += np.split(shingles, np.cumsum(n)[:-1])
-        a, b = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        found: list[tuple] = []
-        if len(a) and len(b):
-            links = _linked([sets[i] for i in a], [sets[i] for i in b], percent)
-            if low == high:
-                np.fill_diagonal(links, False)
-            found = [(keys[a[i]], keys[b[j]], 0) for i, j in _forest(links)]
-            found += [(keys[i], None, n) for i, n in zip(a, links @ copies[b]) if n]
-            if low != high:
-                found += [(keys[i], None, n) for i, n in zip(b, copies[a] @ links) if n]
-        columns = list(zip(*found)) or [[], [], []]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("key", "other", "n"), columns)})
-
-    return tasks.groupBy("root", "low", "high").applyInArrow(compare, "key long, other long, n long")
+        b = np.flatnonzero(~visits)
+        a = np.flatnonzero(visits) if visits.any() else b
+        pairs = _forest(_linked([sets[i] for i in a], [sets[j] for j in b], percent)) if len(a) and len(b) else []
+        found = [(keys[a[i]], keys[b[j]]) for i, j in pairs if a[i] != b[j]]
+        return pa.table({n: pa.array([f[c] for f in found], pa.int64()) for c, n in enumerate(("key", "other"))})
+
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (texts.join(tasks, "doc_id").select("root", "block", "part", "key", "visits", "text")
+            .groupBy("root", "block", "part").applyInArrow(compare, "key long, other long"))
+
+
+def _part(of: str, parts: F.Column) -> F.Column:
+    return F.pmod(F.xxhash64(of), parts).cast("int")
+
+
+def links_in_blocks(members: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within the blocks of each group, and with the group's representatives."""
+    chosen = (members.filter("blocks > 1").groupBy("root", _part("doc_id", F.lit(REPRESENTATIVES)).alias("slot"))
+              .agg(F.min(F.struct("key", "doc_id", "block", "blocks")).alias("set")).select("root", "set.*"))
+    guests = (chosen.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("host <> block")
+              .select("root", F.col("host").alias("block"), "key", "doc_id"))
+    tasks = members.select("root", "block", "key", "doc_id").union(guests)
+    return compare_sets(tasks.withColumn("part", F.lit(0)).withColumn("visits", F.lit(False)), documents, words, percent)
+
+
+def links_between_blocks(members: DataFrame, rare: DataFrame, links: DataFrame, documents: DataFrame,
+                         words: int, percent: int) -> DataFrame:
+    """Links between sets of different blocks that ``links`` doesn't connect yet."""
+    families = connected_components(links).toDF("key", "family")
+    known = members.filter("blocks > 1").join(families, "key", "left").withColumn("family", F.coalesce("family", "key"))
+    sizes = known.groupBy("family").agg(F.count("*").alias("size"))
+    # Families in an order by size; of two that share a token, the lesser one's sets move.
+    known = frozen(known.join(sizes, "family").withColumn("rank", F.struct("size", "family")), "families")
+    tokens = rare.join(known.select("key", "doc_id", "root", "block", "rank"), "key")
+    unions = frozen(tokens.groupBy("token", "block").agg(F.max("rank").alias("highest")), "token-unions")
+    highest = unions.groupBy("token").agg(F.max("highest").alias("top"))
+    movers = tokens.join(highest, "token").filter("rank < top").select("token", "key", "doc_id", "root", "rank", F.col("block").alias("home"))
+    visits = frozen(movers.join(unions, "token").filter("rank < highest AND home <> block")
+                    .select("root", "block", "key", "doc_id").distinct(), "visits")
+    parts = visits.groupBy("root", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    hosts = (known.select("root", "block", "key", "doc_id").join(parts, ["root", "block"])
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("visits", F.lit(False)))
+    guests = visits.join(parts, ["root", "block"]).withColumn("part", _part("key", F.col("parts"))).withColumn("visits", F.lit(True))
+    return compare_sets(hosts.unionByName(guests), documents, words, percent)
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``documents``: doc_id, n_shingles, component_id, n_links.
+    """One row per row of ``documents``: doc_id, n_shingles, component_id.
 
     Two documents link if their common shingles are at least ``percent`` percent
     of those that either has.  ``component_id`` is the smallest doc_id reachable
-    over links, the document's own included; ``n_links`` counts the documents it
-    links with directly.  A null or empty text has no shingles and no links.
-    Rows without a doc_id take part only as copies of others.
+    over links, the document's own included.  A null or empty text has no
+    shingles and no links.  Rows without a doc_id take part only as copies of others.
     """
     sets = frozen(document_sets(documents, words, percent), "sets")
-    groups = connected_components(near_sets(sets))
-
-    distinct = frozen(sets.filter("n_shingles > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
-    members = distinct.join(groups.withColumnRenamed("node", "key"), "key")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(members, "doc_id")
-    links = frozen(group_links(texts, words, percent), "similar-sets")
-
-    roots = connected_components(links.filter("other is not null").select("key", "other")).withColumnRenamed("node", "key")
+    rare = frozen(rare_tokens(sets), "rare-tokens")
+    groups = connected_components(near_sets(rare)).withColumnRenamed("node", "key")
+    distinct = frozen(sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
+    sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = frozen(distinct.join(groups, "key").join(sizes, "root").withColumn("block", _part("key", F.col("blocks"))), "groups")
+    links = frozen(links_in_blocks(members, documents, words, percent), "similar-sets")
+    if not members.filter("blocks > 1").isEmpty():
+        links = links.union(frozen(links_between_blocks(members, rare, links, documents, words, percent), "similar-sets"))
+
+    roots = connected_components(links).withColumnRenamed("node", "key")
     smallest = distinct.join(roots, "key").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    counted = links.groupBy("key").agg(F.sum("n").alias("n"))
-    by_set = (distinct.join(roots.join(smallest, "root"), "key", "left").join(counted, "key", "left")
-              .select("key", F.coalesce("component_id", "doc_id").alias("component_id"),
-                      (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    by_set = distinct.join(roots.join(smallest, "root"), "key", "left").select("key", F.coalesce("component_id", "doc_id").alias("component_id"))
     return (sets.select("doc_id", "n_shingles", "key").join(by_set, "key", "left")
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
+                    F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
 def drop_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that have a smaller doc_id in their component; all columns stay."""
+    """The documents without those that have a smaller doc_id in their component; all columns stay.
+
+    Null and empty texts stay.
+    """
     similar = similar_documents(documents, words, percent)
     dropped = similar.filter("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return documents.join(dropped, documents["doc_id"] == F.col("dropped_id"), "left_anti")
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped_id"], "left_anti")
 
 
 def shingle_join_job(spark: SparkSession, tables_dir: str) -> DataFrame:

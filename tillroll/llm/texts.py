@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -114,6 +115,20 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of words of any length.
+
+    Long words with a regular pattern can be made up whose sums are equal, so
+    those above 64 bytes are digested one by one.
+    """
+    hashes = span_hashes(prefix_sums(data), starts, ends)
+    long = np.flatnonzero(ends - starts > 64)
+    if len(long):
+        hashes[long] = [int.from_bytes(blake2b(data[a:b].tobytes(), digest_size=8).digest(), "little")
+                        for a, b in zip(starts[long].tolist(), ends[long].tolist())]
+    return hashes
+
+
 def distinct(*arrays: np.ndarray) -> np.ndarray:
     """The distinct values of all arrays in order, by a plain sort (faster here than a hash table)."""
     x = np.sort(np.concatenate(arrays))
