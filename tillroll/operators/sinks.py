@@ -132,8 +132,8 @@ def replace_partitions(df: DataFrame, table: str, schema: T.StructType, partitio
 
     A value without rows ends up without a partition, so a re-run replaces a
     day's load even if nothing is left of it.  Rows go to a new folder, and the
-    catalog then points the partitions there; a run that fails before that
-    changes nothing.
+    catalog then points each partition there in one change, so a reader or a
+    stopped run finds the old rows of a value or the new ones, never none.
     """
     spark = df.sparkSession
     batch = conform(df, schema)
@@ -141,12 +141,22 @@ def replace_partitions(df: DataFrame, table: str, schema: T.StructType, partitio
     folder = f"{table_property(spark, table, 'Location').rstrip('/')}/load-{uuid.uuid4().hex}"
     batch.write.partitionBy(partition).parquet(folder)
     written = {str(r[0]) for r in spark.read.schema(schema).parquet(folder).select(partition).distinct().collect()}
-    specs = {v: f"PARTITION (`{partition}` = '{v}')" for v in sorted({str(v) for v in values} | written)}
-    if specs:
-        spark.sql(f"ALTER TABLE IDENTIFIER(:t) DROP IF EXISTS {', '.join(specs.values())}", args={"t": table})
-    if written:
-        added = " ".join(f"{specs[v]} LOCATION {_quote_path(f'{folder}/{partition}={v}')}" for v in sorted(written))
-        spark.sql(f"ALTER TABLE IDENTIFIER(:t) ADD {added}", args={"t": table})
+    present = {r[0].split("=", 1)[1] for r in spark.sql("SHOW PARTITIONS IDENTIFIER(:t)", args={"t": table}).collect()}
+    for v in sorted({str(v) for v in values} | written):
+        spec, where = f"PARTITION (`{partition}` = '{v}')", f"LOCATION {_quote_path(f'{folder}/{partition}={v}')}"
+        if v in written:
+            change = f"{spec} SET {where}" if v in present else f"ADD {spec} {where}"
+        elif v in present:
+            change = f"DROP {spec}"
+        else:
+            continue
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) {change}", args={"t": table})
+    spark.catalog.refreshTable(table)
+
+
+def switch_table(spark: SparkSession, table: str, folder: str) -> None:
+    """Make an unpartitioned table read the files of ``folder`` from now on, by one catalog change."""
+    spark.sql(f"ALTER TABLE IDENTIFIER(:t) SET LOCATION {_quote_path(folder)}", args={"t": table})
     spark.catalog.refreshTable(table)
 
 
