@@ -4,7 +4,7 @@ Patterns catch assignments of passwords and tokens, access key ids and long hex
 strings.  Beyond them, a window slides over every long unbroken string; where
 the Shannon entropy of the characters in the window is above the limit for
 their class (hex digits, or letters with digits), the string is reported, unless an
-allow-list explains it.  Everything is computed by column expressions of one
+allow-list explains it.  Strings of letters only are taken for words.  Everything is computed by column expressions of one
 row, so a scan needs no shuffle.
 """
 
@@ -36,8 +36,11 @@ MIXED_CLASS, MIXED_BITS = r"(?=.*[0-9])(?=.*[A-Za-z])", 3.75
 #: A segment of a path that reads as words and short numbers: site-packages, python3, __init__, 2024.
 _WORD = r"(?:(?:[A-Z]?[a-z]{2,}+)++[0-9]{0,3}+|[A-Z]++[0-9]{0,3}+|[a-z][0-9]{0,3}+|[0-9]{1,8}+)"
 _SEGMENT = rf"[_-]*+(?:{_WORD}(?:[_-]++{_WORD})*+[_-]*+)?"
-#: Random-looking strings that are no secrets: UUIDs, checksums that name their algorithm, paths of words only.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"^(md5|sha1|sha256|sha384|sha512)[-_]",
+#: Checksums that name their algorithm, with as many hex or base64 digits as it gives.
+_CHECKSUM = "|".join(rf"{name}[-_]([0-9a-fA-F]{{{bits // 4}}}|[A-Za-z0-9+/]{{{-(-bits // 6)}}})" for name, bits in
+                     (("md5", 128), ("sha1", 160), ("sha256", 256), ("sha384", 384), ("sha512", 512)))
+#: Random-looking strings that are no secrets: UUIDs, checksums, paths of words only.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", rf"^({_CHECKSUM})$",
            rf"^/?([a-z]++/){{2}}({_SEGMENT}/)*+{_SEGMENT}$")
 #: Long strings are scanned in pieces that overlap by a window, so that no window is missed.
 _PIECE = 256
@@ -162,7 +165,10 @@ def secrets_report(documents: DataFrame) -> DataFrame:
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-    """The documents with every secret in their text replaced by ``mark``; all columns stay."""
+    """The documents with every secret in their text replaced by ``mark``; all columns stay.
+
+    Null and empty texts stay as they are.
+    """
     text = F.col("text")
 
     def rewritten(spans: Column) -> Column:
