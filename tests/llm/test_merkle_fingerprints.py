@@ -19,3 +19,11 @@ def test_differing_branches_locate_an_edit(spark):
                    likeness(F.col("a"), F.col("a")).alias("same"), likeness(F.col("a"), F.col("c")).alias("far")).first()
     paragraphs = 40 * 2  # a line break is a paragraph of its own
     assert len(r["at"]) == 1 and r["at"][0] < paragraphs and r.near > 0.9 and r.same == 1 and r.far == 0
+
+
+def test_likeness_of_short_and_repetitive_texts(spark):
+    short = "a short text of a few words only, and then its end"
+    pairs = [(short, short[:34] + "something else"), ("a line\n" * 100, "a line\n" * 50), ("", "x"), (None, "")]
+    near = [r.near for r in spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").orderBy("i").select(
+        likeness(fingerprint(F.col("a")), fingerprint(F.col("b"))).alias("near")).collect()]
+    assert 0.4 < near[0] < 0.9 and 0.6 < near[1] < 0.7 and near[2:] == [0, 1]

@@ -1,7 +1,7 @@
 """Fingerprints of texts as Merkle trees over sections and paragraphs.
 
 A text is cut into paragraphs (its lines, long ones after every 64 characters
-or so, at a blank), paragraphs are grouped into sections, and the root is a digest of all
+or so, at a blank; every 8 in short texts, where an edit would else touch them all), paragraphs are grouped into sections, and the root is a digest of all
 section digests.  Equal roots mean equal texts; where roots differ, the
 branches that differ tell which paragraphs were edited.
 
@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.texts import let
 
-#: Takes every character of a text exactly once.
+#: Take every character of a text exactly once.
 PARAGRAPH = r"[^\n]{1,64}[^\n ]*[ \n]?|\n"
+SHORT_PARAGRAPH = r"[^\n]{1,8}[^\n ]*[ \n]?|\n"
+#: Texts of up to so many characters are cut into short paragraphs.
+SHORT_TEXT = 256
 SECTION = 16
 _SHORT = 8
 
@@ -38,7 +41,9 @@ def fingerprint(text: Column) -> Column:
             F.array_join(F.transform(sections, lambda s: F.concat(
                 F.substring(s["digest"], 1, _SHORT), s["leaves"])), ",")))
 
-    paragraphs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), F.lit(0))
+    text = F.coalesce(text, F.lit(""))
+    short, long = (F.regexp_extract_all(text, F.lit(p), F.lit(0)) for p in (SHORT_PARAGRAPH, PARAGRAPH))
+    paragraphs = F.when(F.length(text) <= SHORT_TEXT, short).otherwise(long)
     return let(F.transform(paragraphs, lambda p: F.md5(p.cast("binary"))), tree)
 
 
@@ -53,10 +58,15 @@ def _paragraphs(tree: Column) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """How much of two texts is the same: 1 if all, 0 if no paragraph is, else twice the common ones over all of both."""
+    """How much of two texts is the same: 1 if all, 0 if no paragraph is, else twice the common ones over all of both.
+
+    Different paragraphs are counted once, but no more can be common than the text
+    with fewer paragraphs has, so a line repeated 50 times is not like one repeated 100 times.
+    """
     def shared(a: Column, b: Column) -> Column:
-        return let(F.size(F.array_intersect(a, b)), lambda n: 2 * n / F.greatest(
-            F.size(F.array_union(a, b)) + n, F.lit(1)))
+        most = 2 * F.least(F.size(a), F.size(b)) / F.greatest(F.size(a) + F.size(b), F.lit(1))
+        return let(F.size(F.array_intersect(a, b)), lambda n: F.least(most, 2 * n / F.greatest(
+            F.size(F.array_union(a, b)) + n, F.lit(1))))
 
     return F.when(left == right, 1.0).otherwise(
         let(_paragraphs(left), lambda a: let(_paragraphs(right), lambda b: shared(a, b))))
