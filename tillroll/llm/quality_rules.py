@@ -128,11 +128,11 @@ def document_verdicts(documents: DataFrame) -> DataFrame:
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, with all their columns, whatever those are called.
 
-    Texts are measured twice, once for the limits and once to be judged, rather
-    than shuffled to meet their verdicts.
+    Null and empty texts have too few words to pass.  Documents are written out with their
+    counts, so each text is measured once and none is shuffled.
     """
-    measured = documents.select(F.struct("*").alias("document"), "lang", "source",
-                                counts(F.col("text")).alias("counts"))
+    measured = frozen(documents.select(F.struct("*").alias("document"), "lang", "source",
+                                       counts(F.col("text")).alias("counts")), "measured-documents")
     return judged(measured, limits(measured)).filter("kept").select("document.*")
 
 
