@@ -111,6 +111,11 @@ def document_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(read, "doc_id long, n_shingles long, key long, spare int, tokens array<long>")
 
 
+def _shuffled(table: DataFrame) -> DataFrame:
+    """A table that grows with the documents, which is never broadcast, however small it is today."""
+    return table.hint("merge")
+
+
 def rare_tokens(sets: DataFrame) -> DataFrame:
     """``key`` and ``token`` for the tokens that sets share, without the most common ones of each set."""
     tokens = sets.select("key", "spare", F.explode("tokens").alias("token"))
@@ -118,7 +123,7 @@ def rare_tokens(sets: DataFrame) -> DataFrame:
                     .filter("low <> high").select("token", "n"), "shared-tokens")
     # Tokens of one set only come after all others in the order, so they need no place in it.
     place = F.dense_rank().over(Window.partitionBy("key").orderBy(F.desc("n"), "token"))
-    return tokens.join(common, "token").withColumn("place", place).filter("place > spare").select("key", "token").distinct()
+    return tokens.join(_shuffled(common), "token").withColumn("place", place).filter("place > spare").select("key", "token").distinct()
 
 
 def near_sets(rare: DataFrame) -> DataFrame:
@@ -191,11 +196,11 @@ def _forest(links: np.ndarray) -> list[tuple[int, int]]:
     return pairs
 
 
-def compare_sets(tasks: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def compare_sets(tasks: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (key, other) between the sets of each task, as a forest that connects the same sets.
 
-    ``tasks`` has ``root``, ``block`` and ``part``, which name a task, and ``key``, ``doc_id`` and ``visits`` of
-    its sets.  Without visiting sets all are compared with each other, else the visiting ones with the rest.
+    ``tasks`` has ``root``, ``block`` and ``part``, which name a task, and ``key`` and ``visits`` of its sets.
+    Without visiting sets all are compared with each other, else the visiting ones with the rest.
     """
     def compare(table: pa.Table) -> pa.Table:
         keys, visits = table["key"].to_numpy(), table["visits"].to_numpy()
@@ -209,8 +214,7 @@ def compare_sets(tasks: DataFrame, documents: DataFrame, words: int, percent: in
         found = [(keys[a[i]], keys[b[j]]) for i, j in pairs if a[i] != b[j]]
         return pa.table({n: pa.array([f[c] for f in found], pa.int64()) for c, n in enumerate(("key", "other"))})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return (texts.join(tasks, "doc_id").select("root", "block", "part", "key", "visits", "text")
+    return (texts.join(_shuffled(tasks), "key").select("root", "block", "part", "key", "visits", "text")
             .groupBy("root", "block", "part").applyInArrow(compare, "key long, other long"))
 
 
@@ -218,17 +222,17 @@ def _part(of: str, parts: F.Column) -> F.Column:
     return F.pmod(F.xxhash64(of), parts).cast("int")
 
 
-def links_in_blocks(members: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def links_in_blocks(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within the blocks of each group, and with the group's representatives."""
     chosen = (members.filter("blocks > 1").groupBy("root", _part("doc_id", F.lit(REPRESENTATIVES)).alias("slot"))
-              .agg(F.min(F.struct("key", "doc_id", "block", "blocks")).alias("set")).select("root", "set.*"))
+              .agg(F.min(F.struct("key", "block", "blocks")).alias("set")).select("root", "set.*"))
     guests = (chosen.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("host <> block")
-              .select("root", F.col("host").alias("block"), "key", "doc_id"))
-    tasks = members.select("root", "block", "key", "doc_id").union(guests)
-    return compare_sets(tasks.withColumn("part", F.lit(0)).withColumn("visits", F.lit(False)), documents, words, percent)
+              .select("root", F.col("host").alias("block"), "key"))
+    tasks = members.select("root", "block", "key").union(guests)
+    return compare_sets(tasks.withColumn("part", F.lit(0)).withColumn("visits", F.lit(False)), texts, words, percent)
 
 
-def links_between_blocks(members: DataFrame, rare: DataFrame, links: DataFrame, documents: DataFrame,
+def links_between_blocks(members: DataFrame, rare: DataFrame, links: DataFrame, texts: DataFrame,
                          words: int, percent: int) -> DataFrame:
     """Links between sets of different blocks that ``links`` doesn't connect yet."""
     families = connected_components(links).toDF("key", "family")
@@ -236,17 +240,17 @@ def links_between_blocks(members: DataFrame, rare: DataFrame, links: DataFrame,
     sizes = known.groupBy("family").agg(F.count("*").alias("size"))
     # Families in an order by size; of two that share a token, the lesser one's sets move.
     known = frozen(known.join(sizes, "family").withColumn("rank", F.struct("size", "family")), "families")
-    tokens = rare.join(known.select("key", "doc_id", "root", "block", "rank"), "key")
+    tokens = rare.join(known.select("key", "root", "block", "rank"), "key")
     unions = frozen(tokens.groupBy("token", "block").agg(F.max("rank").alias("highest")), "token-unions")
     highest = unions.groupBy("token").agg(F.max("highest").alias("top"))
-    movers = tokens.join(highest, "token").filter("rank < top").select("token", "key", "doc_id", "root", "rank", F.col("block").alias("home"))
+    movers = tokens.join(highest, "token").filter("rank < top").select("token", "key", "root", "rank", F.col("block").alias("home"))
     visits = frozen(movers.join(unions, "token").filter("rank < highest AND home <> block")
-                    .select("root", "block", "key", "doc_id").distinct(), "visits")
+                    .select("root", "block", "key").distinct(), "visits")
     parts = visits.groupBy("root", "block").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    hosts = (known.select("root", "block", "key", "doc_id").join(parts, ["root", "block"])
+    hosts = (known.select("root", "block", "key").join(parts, ["root", "block"])
              .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("visits", F.lit(False)))
     guests = visits.join(parts, ["root", "block"]).withColumn("part", _part("key", F.col("parts"))).withColumn("visits", F.lit(True))
-    return compare_sets(hosts.unionByName(guests), documents, words, percent)
+    return compare_sets(hosts.unionByName(guests), texts, words, percent)
 
 
 def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -263,9 +267,11 @@ def similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -
     distinct = frozen(sets.filter("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "distinct-sets")
     sizes = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = frozen(distinct.join(groups, "key").join(sizes, "root").withColumn("block", _part("key", F.col("blocks"))), "groups")
-    links = frozen(links_in_blocks(members, documents, words, percent), "similar-sets")
+    texts = frozen(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .join(_shuffled(members.select("doc_id", "key")), "doc_id").select("key", "text"), "member-texts")
+    links = frozen(links_in_blocks(members, texts, words, percent), "similar-sets")
     if not members.filter("blocks > 1").isEmpty():
-        links = links.union(frozen(links_between_blocks(members, rare, links, documents, words, percent), "similar-sets"))
+        links = links.union(frozen(links_between_blocks(members, rare, links, texts, words, percent), "similar-sets"))
 
     roots = connected_components(links).withColumnRenamed("node", "key")
     smallest = distinct.join(roots, "key").groupBy("root").agg(F.min("doc_id").alias("component_id"))
