@@ -11,8 +11,9 @@ about a megabyte.  Each shard gets a suffix array (prefix doubling after
 Larsson and Sadakane) and the common prefixes of its neighbours (Kasai), which
 show the equal strings; all but the earliest are repeats.  A label with very many
 segments is spread over several shards.  The strings that these don't find repeated are
-dealt anew, each by a digest of all its bytes, so equal ones meet and no label is
-too large for a task.
+labelled again by an 88-byte part.  Most stand at the edge of a common passage, and so have
+a label of their own now.  The others are dealt by a digest of all their bytes, so
+equal ones meet and no label is too large for a task.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ from tillroll.llm.texts import chunks, frozen, prefix_sums, repeat_ranges, span_
 from tillroll.sources.tables import read_table
 
 LENGTH = 100
-_PART = 32
-_PARTS = LENGTH - _PART + 1
+#: Bytes of the part that labels a string, and of that for the strings which shards leave over.
+_PART, _LONG_PART = 32, 88
 #: Segments of a label that go to one shard, and strings in a segment.
 SHARD_SEGMENTS, SEGMENT_STRINGS = 1024, 512
 _SHARD_BYTES = 1 << 20
 
 
-def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, offsets: np.ndarray, part: int = _PART) -> tuple[np.ndarray, ...]:
     """Label, text, start in the text and number of strings of every segment, and how often its label part is in it.
 
     A periodic text can repeat itself within a segment; its label part is then there twice.
@@ -45,14 +47,14 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     n = np.maximum(np.diff(offsets) - LENGTH + 1, 0)
     if not n.any():
         return tuple(np.zeros(0, t) for t in (np.uint64, *[np.int64] * 4))
-    starts = np.arange(len(data) - _PART + 1)
-    parts = span_hashes(prefix_sums(data), starts, starts + _PART)
-    # The place of a part in the low bits tells two equal parts apart.
-    low = np.uint64((1 << len(data).bit_length()) - 1)
+    starts = np.arange(len(data) - part + 1)
+    parts = span_hashes(prefix_sums(data), starts, starts + part)
+    # The place of a part in the low bits tells two equal parts apart; equal strings hold them in one order.
+    low = np.uint64((1 << 32) - 1)
     least = parts & ~low | starts.astype(np.uint64)
     width = 1
-    while width < _PARTS:
-        step = min(width, _PARTS - width)
+    while width < LENGTH - part + 1:
+        step = min(width, LENGTH - part + 1 - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     at = repeat_ranges(offsets[:-1], n)
@@ -219,7 +221,7 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: list[str], least: int) -> I
             continue
         values = np.stack([batch.column(batch.schema.get_field_index(k)).to_numpy() for k in keys])
         borders = [0, *(np.flatnonzero((values[:, 1:] != values[:, :-1]).any(0)) + 1).tolist(), len(batch)]
-        length = np.cumsum([0, *(len(x.as_py()) for x in batch.column(batch.schema.get_field_index("text")))])
+        length = np.cumsum(np.append(0, pc.binary_length(batch.column(batch.schema.get_field_index("text"))).to_numpy()))
         taken = 0
         for a, b in zip(borders[:-1], borders[1:]):
             if size + length[a] - length[taken] >= least and (held or a > taken) and not (
@@ -282,9 +284,28 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(low)], ["doc_id", "start", "high", "low"])
 
 
+def _label_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Segments of the texts by their longer label part, each with its own text."""
+    for batch in batches:
+        for chunk in chunks(batch.column(2)):
+            label, text, within, n, times = segments(chunk.data, chunk.offsets, _LONG_PART)
+            size = n + LENGTH - 1
+            data = chunk.data[repeat_ranges(chunk.offsets[text] + within, size)]
+            texts = pa.Array.from_buffers(pa.binary(), len(n), [
+                None, pa.py_buffer(np.append(0, np.cumsum(size)).astype(np.int32)), pa.py_buffer(data)])
+            rows = pa.array(chunk.first + text)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), pa.array(batch.column(1).take(rows).to_numpy() + within), texts,
+                 pa.array(label.view(np.int64)), pa.array(times)], ["doc_id", "start", "text", "label", "times"])
+
+
 def merged_spans(left: DataFrame) -> DataFrame:
     """Of strings left over by several shards (doc_id, start, text), those that another has earlier."""
-    strings = left.select("doc_id", "start", "text").mapInArrow(_digests, "doc_id long, start long, high long, low long")
+    again = frozen(left.select("doc_id", "start", "text").mapInArrow(
+        _label_again, "doc_id long, start long, text binary, label long, times long"), "left-over-segments")
+    shared = again.groupBy("label").agg(F.sum("times").alias("n")).filter("n > 1").select("label")
+    strings = (again.join(shared, "label").select("doc_id", "start", "text")
+               .mapInArrow(_digests, "doc_id long, start long, high long, low long"))
     # A row that stands in the table twice has equal ranks, so it is no repeat of itself.
     place = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "start"))
     return (strings.withColumn("place", place).filter("place > 1")
