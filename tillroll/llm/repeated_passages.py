@@ -83,11 +83,17 @@ def suffix_array(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     letters[used] = np.arange(1, len(used) + 1)
     size = int(len(used)).bit_length()
     depth = max(1, 42 // size)
-    padded = np.concatenate([letters[text], np.zeros(depth, np.uint64)])
     position = np.arange(n)
-    key = np.zeros(n, np.uint64)
-    for k in range(depth):
-        key = key << np.uint64(size) | np.where(position + k < ends, padded[k:k + n], np.uint64(0))
+    left = ends - position
+    # The first letters of every suffix, twice as many in each step; none stand after its end.
+    key, width = letters[text], 1
+    while width < depth:
+        step = min(width, depth - width)
+        more = np.zeros(n, np.uint64)
+        more[:max(n - width, 0)] = key[width:] >> np.uint64((width - step) * size)
+        more[left <= width] = 0
+        key = key << np.uint64(step * size) | more
+        width += step
     key = np.sort(key << bits | position.astype(np.uint64))
     order = (key & low).astype(np.int64)
     rank = np.zeros(n, np.int64)
@@ -153,21 +159,40 @@ def _runs(flags: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.flatnonzero(first), np.flatnonzero(last) + 1
 
 
+def _with_twins(texts: list[bytes]) -> np.ndarray:
+    """Which texts hold a string of 100 bytes whose hash occurs twice in all of them."""
+    size = np.array([len(t) for t in texts])
+    n = size - LENGTH + 1
+    starts = repeat_ranges(np.cumsum(size) - size, n)
+    hashes = span_hashes(prefix_sums(np.frombuffer(b"".join(texts), np.uint8)), starts, starts + LENGTH)
+    order = np.argsort(hashes)
+    equal = hashes[order[1:]] == hashes[order[:-1]]
+    found = np.zeros(len(texts), bool)
+    owner = np.repeat(np.arange(len(texts)), n)
+    found[owner[order[1:][equal]]] = found[owner[order[:-1][equal]]] = True
+    return found
+
+
 def _search(doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Search one shard: repeated or not for each string, with its segment and place; segments are in corpus order.
 
-    A segment that equals an earlier one as a whole has its strings there, so the
-    suffix array leaves it out.
+    Two kinds of segments stay out of the suffix array: one that equals an earlier
+    segment as a whole has its strings there, and one whose strings all have
+    hashes of their own repeats nothing.
     """
     known: dict[bytes, int] = {}
     copy_of = np.array([known.setdefault(t, i) for i, t in enumerate(texts)])
     new = np.flatnonzero(copy_of == np.arange(len(texts)))
-    repeated, string, owner, place = _search_distinct(doc[new], start[new], [texts[i] for i in new.tolist()])
+    twins = _with_twins([texts[i] for i in new.tolist()])
+    alone, new = new[~twins], new[twins]
+    parts = [_search_distinct(doc[new], start[new], [texts[i] for i in new.tolist()])] if len(new) else []
+    parts = [(repeated, string, new[owner], place) for repeated, string, owner, place in parts]
     copies = np.flatnonzero((copy_of != np.arange(len(texts))) & ((doc != doc[copy_of]) | (start != start[copy_of])))
-    n = np.array([len(texts[i]) - LENGTH + 1 for i in copies.tolist()], np.int64)
-    more = np.ones(int(n.sum()), bool)
-    return (np.append(repeated, more), np.append(string, more), np.append(new[owner], np.repeat(copies, n)),
-            np.append(place, repeat_ranges(np.zeros(len(n), np.int64), n)))
+    for chosen, repeated in ((copies, True), (alone, False)):
+        n = np.array([len(texts[i]) - LENGTH + 1 for i in chosen.tolist()], np.int64)
+        every = np.ones(int(n.sum()), bool)
+        parts.append((every & repeated, every, np.repeat(chosen, n), repeat_ranges(np.zeros(len(n), np.int64), n)))
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def _search_distinct(doc: np.ndarray, start: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, ...]:
