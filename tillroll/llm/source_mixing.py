@@ -28,8 +28,11 @@ _PROBES, _PASSES = 16, 4
 
 
 def n_tokens(text: Column) -> Column:
-    """Words as the measure of tokens; none for a null text."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^ \t-\r]+")), F.lit(0)).cast("long")
+    """Four bytes of UTF-8 as the measure of a token, begun ones included; none for a null or empty text.
+
+    Words would not do: a script without spaces has one word a sentence.
+    """
+    return F.coalesce(F.ceil(F.octet_length(text) / 4), F.lit(0)).cast("long")
 
 
 def _source(df: DataFrame) -> Column:
@@ -104,7 +107,11 @@ def _blocks(rows: DataFrame) -> DataFrame:
 
 
 def mix_plan(documents: DataFrame, **limits: float) -> DataFrame:
-    """Every reading of every document: doc_id, source, n_tokens, block, copy and position in the mix."""
+    """Every reading of every document: doc_id, source, n_tokens, block, copy and position in the mix.
+
+    Documents without text are read as often as their block.  A null source counts as an
+    empty one, and repeated rows are planned row by row.
+    """
     rows = frozen(documents.select("doc_id", "source", _source(documents).alias("mix_source"),
                                    _block(documents).alias("mix_block"), n_tokens(F.col("text")).alias("n_tokens")),
                   "mix-tokens")
@@ -113,7 +120,10 @@ def mix_plan(documents: DataFrame, **limits: float) -> DataFrame:
 
 
 def mix_documents(documents: DataFrame, **limits: float) -> DataFrame:
-    """The documents, each as often as the mix reads it, with all their columns."""
+    """The documents, each as often as the mix reads it, with all their columns.
+
+    Rows with nulls, empty texts and repeated rows stay, as in ``mix_plan``.
+    """
     keys = _source(documents).alias("mix_source"), _block(documents).alias("mix_block")
     schedule = block_schedule(_blocks(documents.select(*keys, n_tokens(F.col("text")).alias("n_tokens"))), **limits)
     return _scheduled(documents.select(F.struct("*").alias("document"), *keys), schedule).select("document.*")
