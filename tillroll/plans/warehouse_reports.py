@@ -12,6 +12,8 @@ tables; tests compare the two.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -677,20 +679,38 @@ def match_cancellations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return match_cancellations(read_table(spark, tables_dir, INVOICE_LINES))
 
 
+def _distinct_by_level(rows: DataFrame, keys: list[str], column: str, name: str) -> DataFrame:
+    """Distinct values of ``column`` for each group of the first n ``keys``, for every n down to 0.
+
+    The distinct pairs of a level come from those of the finer one, so lines are read once.
+    """
+    seen, levels = rows.where(F.col(column).isNotNull()), []
+    for n in range(len(keys), -1, -1):
+        seen = seen.select(*keys[:n], column).distinct()
+        levels.append(seen.select(F.lit(n).alias("level"), *keys[:n], *[F.lit(None).cast("string").alias(k) for k in keys[n:]],
+                                  F.lit(1).alias(name)))
+    return reduce(DataFrame.unionAll, levels).groupBy("level", *keys).agg(F.sum(name).alias(name))
+
+
 def sales_subtotals(lines: DataFrame) -> DataFrame:
     """Sales by country, month and item, with subtotals by month, by country and over everything.
 
     ``level`` says how many of the three columns a row is for; the others are null.
+    Only the sums of the finest groups are rolled up, not the lines.
     """
     keys = ["country_key", "month", "stock_code"]
     keyed = lines.select(country_key().alias("country_key"), year_month(utc_date("invoice_ts")).alias("month"),
                          "stock_code", "invoice_no", "customer_id", "quantity", line_value().alias("value"))
-    return keyed.rollup(*keys).agg(
-        (F.lit(len(keys)) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("invoice_no").alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"), F.sum("quantity").alias("total_quantity"),
-        F.round(F.sum("value"), 2).alias("total_value"),
-    ).select("level", *keys, "lines", "invoices", "customers", "total_quantity", "total_value")
+    finest = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("total_quantity"),
+                                      F.sum("value").alias("total_value"))
+    sums = finest.rollup(*keys).agg((F.lit(len(keys)) - F.bit_count(F.grouping_id())).alias("level"),
+                                    *[F.sum(c).alias(c) for c in ("lines", "total_quantity", "total_value")])
+    parts = [sums, _distinct_by_level(keyed, keys, "invoice_no", "invoices"),
+             _distinct_by_level(keyed, keys, "customer_id", "customers")]
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("level", *keys)
+            .agg(F.sum("lines").alias("lines"), F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"),
+                 F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"), F.sum("total_quantity").alias("total_quantity"),
+                 F.round(F.sum("total_value"), 2).alias("total_value")))
 
 
 SALES_SUBTOTALS_SQL = f"""
