@@ -83,3 +83,12 @@ def test_strings_of_one_label_are_merged_by_many_tasks(spark):
     second = {(doc, 7 + i, 107 + i) for doc in range(500, 1000) for i in range(29)}
     assert second <= {(r.doc_id, r.start, r.stop) for r in rows}
     assert len({r.task for r in rows}) > 1
+
+
+def test_few_strings_at_the_edge_of_a_common_passage_are_compared_singly(spark):
+    rng = random.Random(7)
+    common = rng.randbytes(99)  # made-up bytes: every string of 100 holds one of the document's own
+    left = spark.createDataFrame([(doc, 0, bytearray(rng.randbytes(99) + common)) for doc in range(200)],
+                                 "doc_id long, start long, text binary")
+    strings = sum(len(r.text) - 99 for r in repeats.alike_segments(left).collect())
+    assert strings <= 4 * 200

@@ -11,15 +11,17 @@ about a megabyte.  Each shard gets a suffix array (prefix doubling after
 Larsson and Sadakane) and the common prefixes of its neighbours (Kasai), which
 show the equal strings; all but the earliest are repeats.  A label with very many
 segments is spread over several shards.  The strings that these don't find repeated are
-labelled again by an 88-byte part.  Most stand at the edge of a common passage, and so have
-a label of their own now.  The others are dealt by a digest of all their bytes, so
-equal ones meet and no label is too large for a task.
+labelled again by an 88-byte part, and those that still share a label by a 98-byte part.
+Most stand at the edge of a common passage, and so have a label of their own now.  The
+others are dealt by a digest of all their bytes, so equal ones meet and no label is too
+large for a task.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 from operator import itemgetter
 
 import numpy as np
@@ -32,8 +34,8 @@ from tillroll.llm.texts import chunks, frozen, prefix_sums, repeat_ranges, span_
 from tillroll.sources.tables import read_table
 
 LENGTH = 100
-#: Bytes of the part that labels a string, and of that for the strings which shards leave over.
-_PART, _LONG_PART = 32, 88
+#: Bytes of the part that labels a string, and of those that label again what shards leave over.
+_PART, _LONG_PARTS = 32, (88, 98)
 #: Segments of a label that go to one shard, and strings in a segment.
 SHARD_SEGMENTS, SEGMENT_STRINGS = 1024, 512
 _SHARD_BYTES = 1 << 20
@@ -309,11 +311,11 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               pa.array(low)], ["doc_id", "start", "high", "low"])
 
 
-def _label_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Segments of the texts by their longer label part, each with its own text."""
+def _label_again(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
+    """Segments of the texts by a longer label part, each with its own text."""
     for batch in batches:
         for chunk in chunks(batch.column(2)):
-            label, text, within, n, times = segments(chunk.data, chunk.offsets, _LONG_PART)
+            label, text, within, n, times = segments(chunk.data, chunk.offsets, part)
             size = n + LENGTH - 1
             data = chunk.data[repeat_ranges(chunk.offsets[text] + within, size)]
             texts = pa.Array.from_buffers(pa.binary(), len(n), [
@@ -324,13 +326,19 @@ def _label_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(label.view(np.int64)), pa.array(times)], ["doc_id", "start", "text", "label", "times"])
 
 
+def alike_segments(left: DataFrame) -> DataFrame:
+    """Segments (doc_id, start, text) of the left-over strings that share all their longer labels with others."""
+    for part in _LONG_PARTS:
+        again = frozen(left.select("doc_id", "start", "text").mapInArrow(
+            partial(_label_again, part=part), "doc_id long, start long, text binary, label long, times long"), "left-over-segments")
+        shared = again.groupBy("label").agg(F.sum("times").alias("n")).filter("n > 1").select("label")
+        left = again.join(shared, "label").select("doc_id", "start", "text")
+    return left
+
+
 def merged_spans(left: DataFrame) -> DataFrame:
     """Of strings left over by several shards (doc_id, start, text), those that another has earlier."""
-    again = frozen(left.select("doc_id", "start", "text").mapInArrow(
-        _label_again, "doc_id long, start long, text binary, label long, times long"), "left-over-segments")
-    shared = again.groupBy("label").agg(F.sum("times").alias("n")).filter("n > 1").select("label")
-    strings = (again.join(shared, "label").select("doc_id", "start", "text")
-               .mapInArrow(_digests, "doc_id long, start long, high long, low long"))
+    strings = alike_segments(left).mapInArrow(_digests, "doc_id long, start long, high long, low long")
     # A row that stands in the table twice has equal ranks, so it is no repeat of itself.
     place = F.rank().over(Window.partitionBy("high", "low").orderBy("doc_id", "start"))
     return (strings.withColumn("place", place).filter("place > 1")
