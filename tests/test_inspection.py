@@ -87,3 +87,11 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_folder):
     out = os.path.join(tmp_folder, "rfm")
     assert main(["customer_rfm", small_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_csv_files_stay_small_however_many_rows_a_task_writes(spark, tmp_folder):
+    rows = spark.range(1000).selectExpr("id", "concat('a\\n', id) AS text").coalesce(1)
+    export_csv(rows, f"{tmp_folder}/out", file_rows=100)
+    read = read_csv_export(spark, f"{tmp_folder}/out", rows.schema)
+    assert sorted(map(tuple, read.collect())) == [(i, f"a\n{i}") for i in range(1000)]
+    assert {r.n for r in read.groupBy(F.input_file_name()).agg(F.count("*").alias("n")).collect()} == {100}

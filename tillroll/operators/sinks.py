@@ -179,9 +179,17 @@ CSV_ROUND_TRIP_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write a folder of UTF-8 CSV part files, each with a header line and no index column."""
-    df.write.mode(mode).options(**CSV_ROUND_TRIP_OPTIONS).csv(path)
+# Rows of one CSV file.  A reader can't split files whose values hold line
+# breaks, so a task that writes more rows starts another file.
+CSV_FILE_ROWS = 500_000
+
+
+def export_csv(df: DataFrame, path: str, mode: str = "errorifexists", file_rows: int = CSV_FILE_ROWS) -> None:
+    """Write a folder of UTF-8 CSV part files, each with a header line and no index column.
+
+    A file holds at most ``file_rows`` rows; all rows are written.
+    """
+    df.write.mode(mode).options(**CSV_ROUND_TRIP_OPTIONS).option("maxRecordsPerFile", file_rows).csv(path)
 
 
 # When reading, an unquoted empty field (a null) is reported as this marker,
@@ -195,7 +203,7 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType,
     """Read a folder written by :func:`export_csv` back with the table's schema.
 
     Quoted values may hold line breaks, so records may span lines; each part
-    file is then read by one task, and there is one part file per writing task.
+    file is then read by one task; the export bounds their rows.
     """
     opts = dict(CSV_ROUND_TRIP_OPTIONS)
     opts.update({"nullValue": _NULL_MARKER, "emptyValue": "", "mode": "FAILFAST",
