@@ -92,3 +92,16 @@ def test_few_strings_at_the_edge_of_a_common_passage_are_compared_singly(spark):
                                  "doc_id long, start long, text binary")
     strings = sum(len(r.text) - 99 for r in repeats.alike_segments(left).collect())
     assert strings <= 4 * 200
+
+
+def test_copies_left_over_by_several_shards_are_searched_together(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SHARD_SEGMENTS", 50)
+    single = []
+    alike = repeats.alike_segments
+    monkeypatch.setattr(repeats, "alike_segments", lambda left: single.append(left.count()) or alike(left))
+    rng = random.Random(8)
+    common, *own = ("".join(rng.choice("abcdefgh") for _ in range(200)) for _ in range(6))  # made-up letters
+    docs = documents(spark, [own[i % 5] + common + own[i % 5] for i in range(200)])
+    got = {r.doc_id: tuple(r)[1:] for r in repeats.remove_repeats(docs).collect()}
+    assert got == plain_result({r.doc_id: r.text for r in docs.collect()})
+    assert single == [0]

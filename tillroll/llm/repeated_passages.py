@@ -11,10 +11,11 @@ about a megabyte.  Each shard gets a suffix array (prefix doubling after
 Larsson and Sadakane) and the common prefixes of its neighbours (Kasai), which
 show the equal strings; all but the earliest are repeats.  A label with very many
 segments is spread over several shards.  The strings that these don't find repeated are
-labelled again by an 88-byte part, and those that still share a label by a 98-byte part.
-Most stand at the edge of a common passage, and so have a label of their own now.  The
-others are dealt by a digest of all their bytes, so equal ones meet and no label is too
-large for a task.
+searched again together if one shard can hold them, and else by a label of 66 bytes, which far
+fewer of them share.  What labels spread over several shards leave over then is labelled by an 88-byte part, and what still
+shares a label by a 98-byte part.  Most of it stands at the edge of a common passage, and
+so has a label of its own now.  The others are dealt by a digest of all their bytes, so
+equal ones meet and no label is too large for a task.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from tillroll.llm.texts import chunks, frozen, prefix_sums, repeat_ranges, span_
 from tillroll.sources.tables import read_table
 
 LENGTH = 100
-#: Bytes of the part that labels a string, and of those that label again what shards leave over.
-_PART, _LONG_PARTS = 32, (88, 98)
+#: Bytes of the part that labels a string, of the one for a second search, and of those that label what is left over then.
+_PART, _SECOND_PART, _LONG_PARTS = 32, 66, (88, 98)
 #: Segments of a label that go to one shard, and strings in a segment.
 SHARD_SEGMENTS, SEGMENT_STRINGS = 1024, 512
 _SHARD_BYTES = 1 << 20
@@ -326,11 +327,40 @@ def _label_again(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.Re
                  pa.array(label.view(np.int64)), pa.array(times)], ["doc_id", "start", "text", "label", "times"])
 
 
+def _labelled(left: DataFrame, part: int) -> DataFrame:
+    return frozen(left.select("doc_id", "start", "text").mapInArrow(
+        partial(_label_again, part=part), "doc_id long, start long, text binary, label long, times long"), "left-over-segments")
+
+
+def _shared_labels(listed: DataFrame) -> DataFrame:
+    """Labels that occur twice, with the number of shards for their segments."""
+    return (listed.groupBy("label").agg(F.sum("times").alias("times")).filter("times > 1")
+            .select("label", F.ceil(F.col("times") / SHARD_SEGMENTS).alias("shards")))
+
+
+def _searched(cut: DataFrame) -> DataFrame:
+    return frozen(cut.repartition("label", "shard").sortWithinPartitions("label", "shard")
+                  .mapInArrow(_search_shards, _FOUND), "repeats")
+
+
+def search_again(left: DataFrame) -> DataFrame:
+    """Search the strings that several shards left over (doc_id, start, text, label) once more.
+
+    Those of a label that one shard can hold now stay together; the others get a longer label.
+    """
+    # Only labels with more segments than a shard holds leave strings over, so they are few; rows of one label stay spread.
+    counted = left.join(F.broadcast(left.groupBy("label").agg(F.count("*").alias("n")).filter("n > 1")), "label")
+    few = counted.filter(F.col("n") <= SHARD_SEGMENTS).withColumn("shards", F.lit(1).cast("long"))
+    again = _labelled(counted.filter(F.col("n") > SHARD_SEGMENTS), _SECOND_PART)
+    shard = F.pmod(F.xxhash64("doc_id", "start"), F.col("shards")).alias("shard")
+    columns = ["doc_id", "start", "label", shard, "shards", "text"]
+    return _searched(few.select(*columns).union(again.join(_shared_labels(again), "label").select(*columns)))
+
+
 def alike_segments(left: DataFrame) -> DataFrame:
     """Segments (doc_id, start, text) of the left-over strings that share all their longer labels with others."""
     for part in _LONG_PARTS:
-        again = frozen(left.select("doc_id", "start", "text").mapInArrow(
-            partial(_label_again, part=part), "doc_id long, start long, text binary, label long, times long"), "left-over-segments")
+        again = _labelled(left, part)
         shared = again.groupBy("label").agg(F.sum("times").alias("n")).filter("n > 1").select("label")
         left = again.join(shared, "label").select("doc_id", "start", "text")
     return left
@@ -353,16 +383,14 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     listed = texts.filter("doc_id is not null").mapInArrow(_list_segments, "doc_id long, label long, start int, n int, times int")
-    shared = (listed.groupBy("label").agg(F.sum("times").alias("times")).filter("times > 1")
-              .select("label", F.ceil(F.col("times") / SHARD_SEGMENTS).alias("shards")))
-    wanted = frozen(listed.join(shared.hint("shuffle_hash"), "label").groupBy("doc_id")
+    wanted = frozen(listed.join(_shared_labels(listed).hint("shuffle_hash"), "label").groupBy("doc_id")
                     .agg(F.collect_list(F.struct("label", "start", "n", "shards")).alias("wanted")), "wanted-segments")
     cut = texts.join(wanted, "doc_id").mapInArrow(
         _cut_segments, "doc_id long, start long, label long, shard long, shards long, text binary")
-    found = frozen(cut.repartition("label", "shard").sortWithinPartitions("label", "shard")
-                   .mapInArrow(_search_shards, _FOUND), "repeats")
-    merged = merged_spans(found.filter("text is not null"))
-    return found.filter("text is null").select("doc_id", "start", "stop").union(merged)
+    found = _searched(cut)
+    again = search_again(found.filter("text is not null"))
+    merged = merged_spans(again.filter("text is not null"))
+    return found.union(again).filter("text is null").select("doc_id", "start", "stop").union(merged)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
