@@ -54,3 +54,11 @@ def test_lines_that_are_not_utf8(spark):
     got = sorted(tuple(r) for r in non_utf8_lines(delivered, files).collect())
     assert got == [("a.csv", i, None, None, lines[i].rstrip(b"\r").decode("latin-1")) for i in (1, 3, 4, 5)] + [
         ("b.csv.gz", 0, "s1", day, "\u00ff")]
+
+
+def test_files_with_other_encodings_reach_python_in_small_batches(spark):
+    delivered = spark.createDataFrame([("a.csv", bytearray(b"\xff"))], "path string, content binary")
+    files = spark.createDataFrame([], "file_name string, feed string, business_date date")
+    plan = non_utf8_lines(delivered, files)._jdf.queryExecution().toString()
+    # An Arrow batch holds up to 10,000 rows, each of them a whole file.
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
